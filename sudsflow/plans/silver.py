@@ -27,7 +27,7 @@ from sudsflow.sources.pos import (
 )
 from sudsflow.sources.tables import ACCOUNT_SHEETS, CARD_PAGES, LANDING_LINES, read_table
 
-POS_ORDER = [F.col(c) for c in rawjobs.POS_ORDER]
+POS_ORDER = list(rawjobs.POS_ORDER)
 
 
 def _load_time(load_time: Column | None) -> Column:
