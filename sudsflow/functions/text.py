@@ -18,9 +18,13 @@ _LATIN_FIRST, _LATIN_LAST = 0x00A0, 0x024F
 _MARKS_FIRST, _MARKS_LAST = 0x0300, 0x036F
 
 
-def _folding_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Derive (single-char sources, targets, multi-char replacements) by rule."""
-    sources, targets, deleted, multi = [], [], [], []
+def _folding_table() -> tuple[str, str]:
+    """Derive the folding table (sources, targets) by rule.
+
+    Characters that decompose to several letters (ligatures such as 'Ĳ',
+    fractions) have no single-character image and are left as they are.
+    """
+    sources, targets, deleted = [], [], []
     for code in range(_LATIN_FIRST, _LATIN_LAST + 1):
         ch = chr(code)
         base = "".join(
@@ -33,14 +37,12 @@ def _folding_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
             targets.append(base)
         elif not base:
             deleted.append(ch)
-        else:
-            multi.append((ch, base))
     deleted.extend(chr(c) for c in range(_MARKS_FIRST, _MARKS_LAST + 1))
     # translate() deletes characters that have no counterpart in the target string
-    return "".join(sources) + "".join(deleted), "".join(targets), tuple(multi)
+    return "".join(sources) + "".join(deleted), "".join(targets)
 
 
-_FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _folding_table()
+_FOLD_FROM, _FOLD_TO = _folding_table()
 
 
 def _col(c: Column | str) -> Column:
@@ -49,10 +51,7 @@ def _col(c: Column | str) -> Column:
 
 def fold_accents(c: Column | str) -> Column:
     """Decompose and drop marks: 'Lançamento' -> 'Lancamento', 'Nº' -> 'No'."""
-    out = F.translate(_col(c), _FOLD_FROM, _FOLD_TO)
-    for src, dst in _FOLD_MULTI:
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return out
+    return F.translate(_col(c), _FOLD_FROM, _FOLD_TO)
 
 
 def strip_whitespace(c: Column | str) -> Column:

@@ -82,27 +82,28 @@ def clean_grids(
     """``(file, row_no, record map<string,string>)`` for every kept data row."""
     data = locate_table(grid, file_col, row_col, cells_col, min_filled)
     positions = F.sequence(F.lit(0), F.greatest(F.size(cells_col), F.size("header")) - 1)
-    used = (
+    # one row per file: the header, its column names and the positions holding data
+    per_file = (
         data.select(
             file_col,
+            "header",
             F.explode(F.filter(positions, lambda i: ~is_blank(F.get(F.col(cells_col), i)))).alias("_pos"),
         )
         .groupBy(file_col)
-        .agg(F.collect_set("_pos").alias("_used"))
+        .agg(F.first("header").alias("_header"), F.collect_set("_pos").alias("_used"))
     )
-    names = header_names(F.col("header"))
-    kept = F.filter(
-        F.sequence(F.lit(0), F.size("header") - 1),
-        lambda i: ~is_blank(F.get(F.col("header"), i)) & F.array_contains(F.col("_used"), i),
+    per_file = per_file.select(
+        file_col,
+        header_names(F.col("_header")).alias("_names"),
+        F.filter(
+            F.sequence(F.lit(0), F.size("_header") - 1),
+            lambda i: ~is_blank(F.get(F.col("_header"), i)) & F.array_contains(F.col("_used"), i),
+        ).alias("_kept"),
     )
     record = F.map_from_entries(
-        F.transform(kept, lambda i: F.struct(F.get(names, i).alias("k"), F.get(F.col(cells_col), i).alias("v")))
-    )
-    return (
-        data.join(used, file_col, "inner")
-        .where(F.size("header") > 0)
-        .select(F.col(file_col), F.col(row_col), record.alias("record"))
+        F.transform("_kept", lambda i: F.struct(F.get(F.col("_names"), i).alias("k"), F.get(F.col(cells_col), i).alias("v")))
     )
+    return data.join(per_file, file_col, "inner").select(F.col(file_col), F.col(row_col), record.alias("record"))
 
 
 def header_columns(

@@ -52,12 +52,16 @@ class RawTable:
             return df
         return latest_per_key(df, list(self.key), list(self.version))
 
-    def append(self, batch: DataFrame, first_by: Sequence[Column | str] = ()) -> AppendResult:
+    def append(
+        self, batch: DataFrame, first_by: Sequence[Column | str] = (), load_id: str | None = None
+    ) -> AppendResult:
         """Append the rows of ``batch`` whose key is not stored yet.
 
         ``first_by`` orders copies of one key inside the batch; the earliest wins.
         For versioned tables the newest version of each key wins instead, and a
-        stored key is replaced only by a strictly newer version.
+        stored key is replaced only by a strictly newer version.  A caller that
+        replays loads (a stream re-running a micro-batch) passes a stable
+        ``load_id`` so the rows of an earlier attempt can be told apart.
         """
         keys = list(self.key)
         if self.version:
@@ -80,7 +84,7 @@ class RawTable:
                 )
             else:
                 batch = batch.join(stored.select(*keys), keys, "left_anti")
-        load_id = uuid.uuid4().hex
+        load_id = load_id or uuid.uuid4().hex
         out = batch.withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.localtimestamp())
         writer = out.write.mode("append")
         if self.partition_by:

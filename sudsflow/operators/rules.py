@@ -16,8 +16,6 @@ Two strategies produce the same answer:
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +27,26 @@ MAX_CHAIN_RULES = 2000
 RULE_RESULT = "struct<nr_prioridade: int, ds_regex: string, ds_categoria: string>"
 
 
-@F.pandas_udf(BooleanType())
-def pattern_compiles(patterns: pd.Series) -> pd.Series:
+def _compiles(patterns: pd.Series) -> pd.Series:
     """True when the pattern is a valid regular expression (checked per pattern)."""
+    import re as regex
 
     def ok(p: object) -> bool:
         if p is None:
             return False
         try:
-            re.compile(str(p))
-        except re.error:
+            regex.compile(str(p))
+        except regex.error:
             return False
         return True
 
     return patterns.map(ok).astype(bool)
 
 
+def pattern_compiles(pattern: Column) -> Column:
+    return F.pandas_udf(_compiles, BooleanType())(pattern)
+
+
 def with_validity(rules: DataFrame) -> DataFrame:
     """Add ``valid``: the pattern compiles."""
     return rules.withColumn("valid", pattern_compiles(F.col("pattern")))

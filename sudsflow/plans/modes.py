@@ -104,7 +104,7 @@ def extraction_high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Windows per source for the chosen mode (both inputs are one-row-per-source tables)."""
     spark = mode.sparkSession
-    incremental = mode.agg(F.max(F.col("mode") == "incremental").alias("incremental"))
+    incremental = mode.select(F.col("raw_table").alias("source"), (F.col("mode") == "incremental").alias("incremental"))
     today = F.lit(run_time.date())
     cfg = spark.createDataFrame(
         [
@@ -113,7 +113,7 @@ def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime
         ],
         "source string, f_start date, f_end date",
     )
-    banks = cfg.join(marks, "source", "left").join(F.broadcast(incremental), how="inner")
+    banks = cfg.join(marks, "source", "left").join(F.broadcast(incremental), "source")
     h = F.to_date("high_water")
     inc_start = F.when(F.col("source") == "bank1", F.coalesce(h, F.col("f_start"))).otherwise(
         F.coalesce(F.date_sub(h, BANK2_BACK_DAYS), F.col("f_start"))
@@ -129,7 +129,7 @@ def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime
     api_cfg = spark.createDataFrame(
         [("laundry_system", *FOUNDATION["laundry_system"])], "source string, f_start timestamp_ntz, f_end timestamp_ntz"
     )
-    api = api_cfg.join(marks, "source", "left").join(F.broadcast(incremental), how="inner")
+    api = api_cfg.join(marks, "source", "left").join(F.broadcast(incremental), "source")
     overlap = F.expr(f"INTERVAL {API_OVERLAP_SECONDS} SECONDS")
     api_ranges = api.select(
         "source",

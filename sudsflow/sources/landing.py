@@ -150,20 +150,34 @@ def bank3_files(lines: DataFrame) -> DataFrame:
     return lines.where(name.contains("bank3") & name.endswith(".csv"))
 
 
+def _bank3_headers(src: DataFrame) -> DataFrame:
+    is_header = F.exists("cells", lambda c: c.contains(BANK3_HEADER_MARKER))
+    return (
+        src.where(is_header)
+        .groupBy("file_name")
+        .agg(F.min_by(F.struct("line_no", "cells"), F.col("line_no")).alias("h"))
+        .select(
+            "file_name",
+            F.col("h.line_no").alias("header_line"),
+            F.transform("h.cells", lambda c: normalize_name(F.regexp_replace(c, r"\([^)]*\)", ""))).alias("names"),
+        )
+    )
+
+
+def bank3_accepted_files(lines: DataFrame) -> DataFrame:
+    """Bank 3 files that carry the statement header."""
+    src = landed_lines(bank3_files(lines)).withColumn("cells", split_csv(F.col("text")))
+    return _bank3_headers(src).select("file_name")
+
+
 def bank3_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed bank 3 entries (not yet distinct) and the files rejected for lacking a header.
 
     Returns ``(entries, rejected)``; entries carry ``file_name`` and ``line_no``.
     """
     src = landed_lines(bank3_files(lines)).withColumn("cells", split_csv(F.col("text")))
-    is_header = F.exists("cells", lambda c: c.contains(BANK3_HEADER_MARKER))
-    headers = (
-        src.where(is_header)
-        .groupBy("file_name")
-        .agg(F.min_by(F.struct("line_no", "cells"), F.col("line_no")).alias("h"))
-        .select("file_name", F.col("h.line_no").alias("header_line"), F.col("h.cells").alias("header"))
-    )
-    names = F.transform("header", lambda c: normalize_name(F.regexp_replace(c, r"\([^)]*\)", "")))
+    headers = _bank3_headers(src)
+    names = F.col("names")
     body = src.join(headers, "file_name").where(F.col("line_no") > F.col("header_line"))
     body = body.withColumn("cells", F.transform("cells", _cell)).where(
         ~F.forall("cells", lambda c: c.isNull())
@@ -222,12 +236,23 @@ def receivable_file_status(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", status.alias("status"))
 
 
+def _receivable_headers(src: DataFrame) -> DataFrame:
+    firsts = src.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line"))
+    return firsts.where(~F.regexp_replace("header_text", r"^[\s﻿]+", "").startswith("<")).select(
+        "file_name", "header_line", F.transform(F.split("header_text", ";", -1), normalize_name).alias("names")
+    )
+
+
+def receivable_accepted_files(lines: DataFrame) -> DataFrame:
+    """Receivable exports that are not HTML pages."""
+    return _receivable_headers(landed_lines(receivable_files(lines))).select("file_name")
+
+
 def receivable_records(lines: DataFrame) -> DataFrame:
     """Raw receivable records (18 text fields) with their file and line, HTML files left out."""
     src = landed_lines(receivable_files(lines))
-    firsts = src.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header_text"), F.min("line_no").alias("header_line"))
-    firsts = firsts.where(~F.regexp_replace("header_text", r"^[\s﻿]+", "").startswith("<"))
-    names = F.transform(F.split("header_text", ";", -1), normalize_name)
+    firsts = _receivable_headers(src)
+    names = F.col("names")
     body = src.join(firsts, "file_name").where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
     cells = F.transform(F.split("text", ";", -1), lambda c: F.when(c != "", c))
     record = F.map_from_arrays(names, F.transform(names, lambda n, i: F.get(cells, i)))
