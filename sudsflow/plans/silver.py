@@ -25,7 +25,15 @@ from sudsflow.sources.pos import (
     parse_sale,
     typed_sale_columns,
 )
-from sudsflow.sources.tables import ACCOUNT_SHEETS, CARD_PAGES, LANDING_LINES, read_table
+from sudsflow.sources.tables import (
+    ACCOUNT_SHEETS,
+    CARD_PAGES,
+    LANDING_LINES,
+    POS_CATALOG,
+    POS_CUSTOMERS,
+    POS_SALES,
+    read_table,
+)
 
 POS_ORDER = list(rawjobs.POS_ORDER)
 
@@ -334,8 +342,15 @@ def silver_receivables(spark: SparkSession, folder: str) -> DataFrame:
     return receivables(rawjobs.receivable_records(read_table(spark, folder, LANDING_LINES)))
 
 
+def _pos_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed API row (not deduplicated): snapshot jobs rank all deliveries by time."""
+    return rawjobs.pos_feed_batch(
+        read_table(spark, folder, POS_SALES), read_table(spark, folder, POS_CUSTOMERS), read_table(spark, folder, POS_CATALOG)
+    )
+
+
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return stores(rawjobs.pos_raw(spark, folder))
+    return stores(_pos_snapshots(spark, folder))
 
 
 def silver_machines(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +358,7 @@ def silver_machines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers(rawjobs.pos_raw(spark, folder))
+    return customers(_pos_snapshots(spark, folder))
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
