@@ -21,6 +21,7 @@ from sudsflow.operators.rules import first_matching_rule, ranked_rules, rule_cha
 from sudsflow.plans import raw as rawjobs
 from sudsflow.plans import silver
 from sudsflow.plans.rules import REVIEW_LABEL, override_labels
+from sudsflow.session import checkpoint_root
 from sudsflow.sources.pos import settlement_key_from_request
 from sudsflow.sources.tables import (
     ACCOUNT_SHEETS,
@@ -459,7 +460,9 @@ def gold_coupons(spark: SparkSession, folder: str) -> DataFrame:
 def gold_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact with payment method, coupon and settlement."""
     pos = rawjobs.pos_raw(spark, folder)
-    s = silver.sales(pos)
+    checkpoint_root(spark)
+    # silver sales feeds the fact and two of its dimensions: compute it once
+    s = silver.sales(pos).checkpoint(eager=True)
     recv = silver.receivables(rawjobs.receivable_records(read_table(spark, folder, LANDING_LINES)))
     return sales_fact(s, payment_methods(s), coupons(s), recv)
 

@@ -18,7 +18,7 @@ from sudsflow.functions.hashing import sha256_hex
 from sudsflow.operators.grid import clean_grids
 from sudsflow.operators.raw_store import RawTable
 from sudsflow.operators.versions import earliest_per_key
-from sudsflow.session import new_work_dir
+from sudsflow.session import checkpoint_root, new_work_dir
 from sudsflow.sources import landing, statements
 from sudsflow.sources.tables import (
     ACCOUNT_SHEETS,
@@ -245,16 +245,19 @@ def _stopping_batch(batch: DataFrame) -> DataFrame:
     )
 
 
+def _count(layer: RawLayer, name: str) -> int:
+    df = layer.read(name)
+    return df.count() if df is not None else 0
+
+
 def _run_stopped(layer: RawLayer, name: str, batch: DataFrame) -> int:
     """Run an ingest that dies midway; returns the rows it left behind."""
-    before = layer.read(name)
-    n_before = before.count() if before is not None else 0
+    n_before = _count(layer, name)
     try:
         ingest(layer, name, _stopping_batch(batch))
     except Exception:  # the planted failure surfaces as a Spark job failure
         pass
-    after = layer.read(name)
-    return (after.count() if after is not None else 0) - n_before
+    return _count(layer, name) - n_before
 
 
 def ingest_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,15 +267,16 @@ def ingest_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
     and rows after the replay, per raw table.
     """
     layer = RawLayer(spark, new_work_dir(spark, "replay"))
+    checkpoint_root(spark)
     rows = []
     for name in RAW_TABLES:
-        batch = _records_for(spark, folder, name)
+        # the landed input is parsed once and replayed three times
+        batch = _records_for(spark, folder, name).checkpoint(eager=True)
         ingest(layer, name, batch)
-        after_first = layer.read(name).count() if layer.read(name) is not None else 0
+        after_first = _count(layer, name)
         stopped = _run_stopped(layer, name, batch)
         resumed = ingest(layer, name, batch).inserted.count()
-        after_replay = layer.read(name).count() if layer.read(name) is not None else 0
-        rows.append((name, after_first, stopped + resumed, after_replay))
+        rows.append((name, after_first, stopped + resumed, _count(layer, name)))
     return spark.createDataFrame(
         rows, "raw_table string, rows_after_first bigint, inserted_by_replay bigint, rows_after_replay bigint"
     )

@@ -10,6 +10,7 @@ from sudsflow.functions.text import canonical_text
 from sudsflow.operators.textmodel import predict, train
 from sudsflow.plans import gold
 from sudsflow.plans.rules import REVIEW_LABEL
+from sudsflow.session import checkpoint_root
 from sudsflow.sources.tables import CATEGORY_TAXONOMY, read_table
 
 ENTRY_KEY = ("source", "cd_transacao", "dt_transacao", "vl_transacao", "fl_debito", "texto_busca")
@@ -89,4 +90,7 @@ def holdout_accuracy(entries: DataFrame, taxonomy: DataFrame, min_support: int =
 
 
 def learn_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    return suggest(categorised_entries(spark, folder), read_table(spark, folder, CATEGORY_TAXONOMY))
+    checkpoint_root(spark)
+    # categorised entries feed training, the vocabulary count and the queue: compute them once
+    entries = categorised_entries(spark, folder).checkpoint(eager=True)
+    return suggest(entries, read_table(spark, folder, CATEGORY_TAXONOMY))

@@ -121,7 +121,7 @@ def detect_delimiters(lines: DataFrame, candidates: tuple[str, ...] = (";", ",",
     """
     from pyspark.sql import Window
 
-    texts = landed_lines(lines).where(F.trim("text") != "")
+    texts = landed_lines(lines).where(strip_whitespace("text") != "")
     first = Window.partitionBy("file_name").orderBy("line_no")
     head = texts.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= 5)
     cand = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(d).alias("delim")) for i, d in enumerate(candidates)])

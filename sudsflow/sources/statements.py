@@ -75,7 +75,7 @@ def extract_purchases(
     holder = F.when(
         F.col("kind") == "holder",
         F.struct(
-            F.trim(F.substring_index("line", "|", 1)).alias("portador"),
+            strip_whitespace(F.substring_index("line", "|", 1)).alias("portador"),
             F.when(card != "", card).alias("cartao"),
         ),
     )
