@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sudsflow.functions.text import is_blank, normalize_name, unique_names
+from sudsflow.sources.landing import without_copies
 
 
 def _non_blank_count(cells: Column) -> Column:
@@ -50,7 +51,7 @@ def locate_table(
     Returns ``file, row_no, cells, header`` for the rows between the header and
     the footer.
     """
-    g = grid.select(file_col, row_col, cells_col).dropDuplicates([file_col, row_col])
+    g = without_copies(grid.select(file_col, row_col, cells_col), file_col, row_col)
     g = g.withColumn("_filled", _non_blank_count(F.col(cells_col)))
     ordered = Window.partitionBy(file_col).orderBy(row_col)
     whole = Window.partitionBy(file_col)
@@ -114,7 +115,7 @@ def header_columns(
     min_filled: int = 4,
 ) -> DataFrame:
     """``(file, header cells)`` of each file, using the same header rule as :func:`clean_grids`."""
-    g = grid.select(file_col, row_col, cells_col).dropDuplicates([file_col, row_col])
+    g = without_copies(grid.select(file_col, row_col, cells_col), file_col, row_col)
     g = g.withColumn("_filled", _non_blank_count(F.col(cells_col)))
     ordered = Window.partitionBy(file_col).orderBy(row_col)
     g = g.withColumn("_next_filled", F.lead("_filled").over(ordered))

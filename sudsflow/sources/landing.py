@@ -56,10 +56,23 @@ def clean_line(line: Column | str) -> Column:
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no) with the text cleaned; repeated copies collapse."""
-    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"]).withColumn(
-        "text", clean_line("line")
-    )
+    """Lines with the text cleaned.
+
+    Copies of a (file_name, line_no) line are identical, and every parser
+    reduces to distinct records, so copies are not removed here (that would
+    cost a full shuffle of the lines); order-sensitive jobs drop them inside
+    their per-file window.
+    """
+    return lines.select("file_name", "line_no", "line").withColumn("text", clean_line("line"))
+
+
+def without_copies(df: DataFrame, file_col: str, order_col: str) -> DataFrame:
+    """Drop repeated (file, position) rows inside a per-file window (no extra shuffle)."""
+    from pyspark.sql import Window
+
+    prev = F.lag(order_col).over(Window.partitionBy(file_col).orderBy(order_col))
+    marked = df.withColumn("_prev_pos", prev)
+    return marked.where(F.col("_prev_pos").isNull() | (F.col("_prev_pos") != F.col(order_col))).drop("_prev_pos")
 
 
 def route_source(file_name: Column | str) -> Column:
@@ -121,7 +134,7 @@ def detect_delimiters(lines: DataFrame, candidates: tuple[str, ...] = (";", ",",
     """
     from pyspark.sql import Window
 
-    texts = landed_lines(lines).where(strip_whitespace("text") != "")
+    texts = without_copies(landed_lines(lines), "file_name", "line_no").where(strip_whitespace("text") != "")
     first = Window.partitionBy("file_name").orderBy("line_no")
     head = texts.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= 5)
     cand = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(d).alias("delim")) for i, d in enumerate(candidates)])
@@ -170,34 +183,40 @@ def bank3_accepted_files(lines: DataFrame) -> DataFrame:
     return _bank3_headers(src).select("file_name")
 
 
+def _pick(names: str, wanted: tuple[str, ...]) -> list[Column]:
+    """Per-file 1-based positions of the wanted columns in the header names (0 when absent)."""
+    return [F.array_position(F.col(names), F.lit(w)).cast("int").alias(f"_at_{w}") for w in wanted]
+
+
+def _field(cells: str, name: str) -> Column:
+    pos = F.col(f"_at_{name}")
+    return F.when(pos > 0, F.get(F.col(cells), pos - 1))
+
+
 def bank3_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed bank 3 entries (not yet distinct) and the files rejected for lacking a header.
 
     Returns ``(entries, rejected)``; entries carry ``file_name`` and ``line_no``.
+    Cells are split once per line; the header is resolved once per file into
+    column positions, so each line only indexes into its cells.
     """
     src = landed_lines(bank3_files(lines)).withColumn("cells", split_csv(F.col("text")))
-    headers = _bank3_headers(src)
-    names = F.col("names")
+    headers = _bank3_headers(src).select("file_name", "header_line", F.size("names").alias("_width"), *_pick("names", BANK3_COLUMNS))
     body = src.join(headers, "file_name").where(F.col("line_no") > F.col("header_line"))
-    body = body.withColumn("cells", F.transform("cells", _cell)).where(
-        ~F.forall("cells", lambda c: c.isNull())
-    )
-    record = F.map_from_arrays(names, F.transform(names, lambda n, i: F.get(F.col("cells"), i)))
-    body = body.select("file_name", "line_no", record.alias("r"))
-
-    def field(n: str) -> Column:
-        return F.try_element_at("r", F.lit(n))
-
+    # pad or cut to the header width, then clean every cell
+    body = body.withColumn(
+        "cells", F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: _cell(F.get(F.col("cells"), i)))
+    ).where(~F.forall("cells", lambda c: c.isNull()))
     typed = body.select(
         "file_name",
         "line_no",
-        strict_dmy_date(field("data_lancamento")).alias("data_lancamento"),
-        strict_dmy_date(field("data_contabil")).alias("data_contabil"),
-        field("titulo").alias("titulo"),
-        field("descricao").alias("descricao"),
-        lenient_money(field("entrada")).alias("entrada"),
-        lenient_money(field("saida")).alias("saida"),
-        lenient_money(field("saldo_do_dia")).alias("saldo_do_dia"),
+        strict_dmy_date(_field("cells", "data_lancamento")).alias("data_lancamento"),
+        strict_dmy_date(_field("cells", "data_contabil")).alias("data_contabil"),
+        _field("cells", "titulo").alias("titulo"),
+        _field("cells", "descricao").alias("descricao"),
+        lenient_money(_field("cells", "entrada")).alias("entrada"),
+        lenient_money(_field("cells", "saida")).alias("saida"),
+        lenient_money(_field("cells", "saldo_do_dia")).alias("saldo_do_dia"),
     ).where(F.col("data_lancamento").isNotNull() & (F.col("entrada").isNotNull() | F.col("saida").isNotNull()))
     rejected = (
         bank3_files(lines)
@@ -250,16 +269,12 @@ def receivable_accepted_files(lines: DataFrame) -> DataFrame:
 
 def receivable_records(lines: DataFrame) -> DataFrame:
     """Raw receivable records (18 text fields) with their file and line, HTML files left out."""
-    src = landed_lines(receivable_files(lines))
-    firsts = _receivable_headers(src)
-    names = F.col("names")
-    body = src.join(firsts, "file_name").where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
-    cells = F.transform(F.split("text", ";", -1), lambda c: F.when(c != "", c))
-    record = F.map_from_arrays(names, F.transform(names, lambda n, i: F.get(cells, i)))
-    body = body.select("file_name", "line_no", record.alias("r"))
-    return body.select(
-        *[F.try_element_at("r", F.lit(n)).alias(n) for n in RECEIVABLE_COLUMNS], "file_name", "line_no"
+    src = landed_lines(receivable_files(lines)).withColumn(
+        "cells", F.transform(F.split("text", ";", -1), lambda c: F.when(c != "", c))
     )
+    headers = _receivable_headers(src).select("file_name", "header_line", *_pick("names", RECEIVABLE_COLUMNS))
+    body = src.join(headers, "file_name").where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
+    return body.select(*[_field("cells", n).alias(n) for n in RECEIVABLE_COLUMNS], "file_name", "line_no")
 
 
 def distinct_receivables(records: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sudsflow.functions.text import strip_whitespace
+from sudsflow.sources.landing import without_copies
 
 DATE = r"\d{2}/\d{2}/\d{4}"
 # Brazilian money: optional minus, 1-3 digits, dot-grouped thousands, comma and two decimals.
@@ -47,7 +48,7 @@ RECORD_COLUMNS = (
 
 def statement_lines(pages: DataFrame) -> DataFrame:
     """``(file_name, page_no, line_idx, line)`` with lines stripped of white space."""
-    p = pages.select("file_name", "page_no", "text").dropDuplicates(["file_name", "page_no"])
+    p = without_copies(pages.select("file_name", "page_no", "text"), "file_name", "page_no")
     return p.select(
         "file_name", "page_no", F.posexplode(F.split("text", "\n", -1)).alias("line_idx", "raw")
     ).select("file_name", "page_no", "line_idx", strip_whitespace("raw").alias("line"))
