@@ -29,18 +29,9 @@ RULE_RESULT = "struct<nr_prioridade: int, ds_regex: string, ds_categoria: string
 
 def _compiles(patterns: pd.Series) -> pd.Series:
     """True when the pattern is a valid regular expression (checked per pattern)."""
-    import re as regex
-
-    def ok(p: object) -> bool:
-        if p is None:
-            return False
-        try:
-            regex.compile(str(p))
-        except regex.error:
-            return False
-        return True
+    from sudsflow.operators.rules import _valid_pattern
 
-    return patterns.map(ok).astype(bool)
+    return patterns.map(_valid_pattern).astype(bool)
 
 
 def pattern_compiles(pattern: Column) -> Column:
@@ -56,14 +47,30 @@ def _ranking(priority: Column, pattern: Column, label: Column) -> Column:
     return F.struct(priority.isNull(), priority, pattern, label)
 
 
+def _valid_pattern(p: object) -> bool:
+    import re as regex
+
+    if p is None:
+        return False
+    try:
+        regex.compile(str(p))
+    except regex.error:
+        return False
+    return True
+
+
 def ranked_rules(rules: DataFrame) -> list[tuple[int | None, str, str]]:
-    """Valid rules in precedence order, fetched from the (bounded) rule table."""
-    valid = with_validity(rules).where("valid").select("priority", "pattern", "label")
-    rows = valid.limit(MAX_CHAIN_RULES + 1).collect()
+    """Valid rules in precedence order, fetched from the (bounded) rule table.
+
+    The table is configuration with a fixed size; it is fetched once, checked
+    against ``MAX_CHAIN_RULES`` and validated where it is compiled.
+    """
+    rows = rules.select("priority", "pattern", "label").limit(MAX_CHAIN_RULES + 1).collect()
     if len(rows) > MAX_CHAIN_RULES:
         raise ValueError("too many rules to compile; use strategy='join'")
+    valid = {(r.priority, r.pattern, r.label) for r in rows if _valid_pattern(r.pattern) and r.label is not None}
     return sorted(
-        {(r.priority, r.pattern, r.label) for r in rows},
+        valid,
         key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1].encode(), r[2].encode()),
     )
 

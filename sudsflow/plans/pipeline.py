@@ -50,7 +50,14 @@ class Run:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def build(self, layer: str, table: str, make: Callable[[], DataFrame], keys: Sequence[str] = ()) -> None:
+    def build(
+        self,
+        layer: str,
+        table: str,
+        make: Callable[[], DataFrame],
+        keys: Sequence[str] = (),
+        sort_by: Sequence[F.Column] = (),
+    ) -> None:
         """Compute and overwrite one table unless an earlier step failed."""
         n = len(self.steps) + 1
         if self.failed:
@@ -65,6 +72,8 @@ class Run:
                     self.failed = True
                     self.steps.append((n, layer, table, "refused", None, time.perf_counter() - start, f"{bad} key violations"))
                     return
+            if sort_by:
+                df = df.orderBy(*sort_by)
             df.write.mode("overwrite").parquet(self.path(layer, table))
             rows = self.read(layer, table).count()
             self.steps.append((n, layer, table, "ok", rows, time.perf_counter() - start, None))
@@ -72,6 +81,16 @@ class Run:
             self.failed = True
             self.steps.append((n, layer, table, "failed", None, time.perf_counter() - start, str(exc).splitlines()[0][:300]))
 
+    def build_sql(self, layer: str, table: str, sql: str, args: dict | None = None) -> None:
+        """A caller-defined step: SQL over the tables built so far (registered as views by name)."""
+
+        def make() -> DataFrame:
+            for (lyr, tbl) in {(s[1], s[2]) for s in self.steps if s[3] == "ok"}:
+                self.read(lyr, tbl).createOrReplaceTempView(tbl)
+            return self.spark.sql(sql, args=args or {})
+
+        self.build(layer, table, make)
+
     def report(self) -> DataFrame:
         return self.spark.createDataFrame(self.steps, STEP_SCHEMA)
 
@@ -118,7 +137,7 @@ def transform(run: Run, raw: Callable[[str], DataFrame], rules_in: dict[str, Dat
         cat = gold.categorise(entries, valid_rules(), r("rules", "ajustes_manuais"), "card")
         return gold.card_fact(cat, r("rules", "padronizacao_categorias"), r("gold", "d_bancos"))
 
-    b("gold", "f_contacorrente", ledger)
+    b("gold", "f_contacorrente", ledger, sort_by=[F.col("dt_transacao").desc_nulls_last()])
     b("gold", "f_faturacartao", cards)
     b(
         "gold",

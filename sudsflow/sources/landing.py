@@ -93,6 +93,28 @@ def is_partial(file_name: Column | str) -> Column:
     return cond
 
 
+def matches_arrival_rules(
+    file_name: Column | str,
+    startswith: str | None = None,
+    contains: str | None = None,
+    endswith: str | None = None,
+) -> Column:
+    """A finished download matching every given rule.
+
+    Prefix and infix are case-sensitive, the suffix ignores case; partial
+    downloads (.crdownload, .part, .tmp) never match.
+    """
+    name = F.col(file_name) if isinstance(file_name, str) else file_name
+    cond = ~is_partial(name)
+    if startswith:
+        cond = cond & name.startswith(startswith)
+    if contains:
+        cond = cond & name.contains(contains)
+    if endswith:
+        cond = cond & F.lower(name).endswith(endswith.lower())
+    return cond
+
+
 def admission_status(files: DataFrame) -> DataFrame:
     """Classify a download listing: partial, empty, html, not_csv or accepted."""
     name = F.lower("file_name")
