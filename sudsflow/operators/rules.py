@@ -27,15 +27,28 @@ MAX_CHAIN_RULES = 2000
 RULE_RESULT = "struct<nr_prioridade: int, ds_regex: string, ds_categoria: string>"
 
 
-def _compiles(patterns: pd.Series) -> pd.Series:
-    """True when the pattern is a valid regular expression (checked per pattern)."""
-    from sudsflow.operators.rules import _valid_pattern
+def pattern_compiles(pattern: Column) -> Column:
+    """True when the pattern is a valid regular expression, checked in the executors.
 
-    return patterns.map(_valid_pattern).astype(bool)
+    The check is defined inline so executors need nothing but the standard
+    library to run it.
+    """
 
+    def compiles(patterns: pd.Series) -> pd.Series:
+        import re as regex
 
-def pattern_compiles(pattern: Column) -> Column:
-    return F.pandas_udf(_compiles, BooleanType())(pattern)
+        def ok(p: object) -> bool:
+            if p is None:
+                return False
+            try:
+                regex.compile(str(p))
+            except regex.error:
+                return False
+            return True
+
+        return patterns.map(ok).astype(bool)
+
+    return F.pandas_udf(compiles, BooleanType())(pattern)
 
 
 def with_validity(rules: DataFrame) -> DataFrame:
