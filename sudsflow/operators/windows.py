@@ -43,6 +43,6 @@ def timestamp_windows(ranges: DataFrame) -> DataFrame:
     return exploded.select(
         "source",
         (F.col("i") + 1).cast("int").alias("window_no"),
-        F.col("ws").alias("window_start"),
-        end_of_day.alias("window_end"),
+        F.col("ws").cast("timestamp_ntz").alias("window_start"),
+        end_of_day.cast("timestamp_ntz").alias("window_end"),
     )

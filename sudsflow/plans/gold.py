@@ -434,7 +434,7 @@ def gold_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers(silver.silver_customers(spark, folder))
+    return customers(silver.customers(silver.pos_snapshots(spark, folder)))
 
 
 def gold_machines(spark: SparkSession, folder: str) -> DataFrame:

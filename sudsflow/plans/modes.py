@@ -136,7 +136,7 @@ def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime
         F.when(F.col("incremental"), F.coalesce(F.col("high_water") - overlap, F.col("f_start")))
         .otherwise(F.col("f_start"))
         .alias("start"),
-        F.when(F.col("incremental"), F.lit(run_time)).otherwise(F.col("f_end")).alias("end"),
+        F.when(F.col("incremental"), F.lit(run_time).cast("timestamp_ntz")).otherwise(F.col("f_end")).alias("end"),
     )
     return date_windows(bank_ranges, BANK_WINDOW_DAYS).unionByName(timestamp_windows(api_ranges))
 

@@ -342,7 +342,7 @@ def silver_receivables(spark: SparkSession, folder: str) -> DataFrame:
     return receivables(rawjobs.receivable_records(read_table(spark, folder, LANDING_LINES)))
 
 
-def _pos_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def pos_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed API row (not deduplicated): snapshot jobs rank all deliveries by time."""
     return rawjobs.pos_feed_batch(
         read_table(spark, folder, POS_SALES), read_table(spark, folder, POS_CUSTOMERS), read_table(spark, folder, POS_CATALOG)
@@ -350,7 +350,7 @@ def _pos_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return stores(_pos_snapshots(spark, folder))
+    return stores(pos_snapshots(spark, folder))
 
 
 def silver_machines(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +358,8 @@ def silver_machines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers(_pos_snapshots(spark, folder))
+    """One row per customer; published without the load stamp (the gold dimension adds it)."""
+    return customers(pos_snapshots(spark, folder)).drop("datepartition")
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
