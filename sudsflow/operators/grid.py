@@ -80,31 +80,28 @@ def clean_grids(
     cells_col: str = "cells",
     min_filled: int = 4,
 ) -> DataFrame:
-    """``(file, row_no, record map<string,string>)`` for every kept data row."""
+    """``(file, row_no, record map<string,string>)`` for every kept data row.
+
+    The columns holding data in a file are found with a window over the same
+    file partition as the header search (the distinct patterns of non-blank
+    positions, unioned), so no join is needed and every expression reads one row.
+    """
     data = locate_table(grid, file_col, row_col, cells_col, min_filled)
     positions = F.sequence(F.lit(0), F.greatest(F.size(cells_col), F.size("header")) - 1)
-    # one row per file: the header, its column names and the positions holding data
-    per_file = (
-        data.select(
-            file_col,
-            "header",
-            F.explode(F.filter(positions, lambda i: ~is_blank(F.get(F.col(cells_col), i)))).alias("_pos"),
-        )
-        .groupBy(file_col)
-        .agg(F.first("header").alias("_header"), F.collect_set("_pos").alias("_used"))
-    )
-    per_file = per_file.select(
-        file_col,
-        header_names(F.col("_header")).alias("_names"),
+    pattern = F.filter(positions, lambda i: ~is_blank(F.get(F.col(cells_col), i)))
+    whole = Window.partitionBy(file_col)
+    data = data.withColumn("_used", F.array_distinct(F.flatten(F.collect_set(pattern).over(whole))))
+    data = data.withColumn("_names", header_names(F.col("header"))).withColumn(
+        "_kept",
         F.filter(
-            F.sequence(F.lit(0), F.size("_header") - 1),
-            lambda i: ~is_blank(F.get(F.col("_header"), i)) & F.array_contains(F.col("_used"), i),
-        ).alias("_kept"),
+            F.sequence(F.lit(0), F.size("header") - 1),
+            lambda i: ~is_blank(F.get(F.col("header"), i)) & F.array_contains(F.col("_used"), i),
+        ),
     )
     record = F.map_from_entries(
         F.transform("_kept", lambda i: F.struct(F.get(F.col("_names"), i).alias("k"), F.get(F.col(cells_col), i).alias("v")))
     )
-    return data.join(per_file, file_col, "inner").select(F.col(file_col), F.col(row_col), record.alias("record"))
+    return data.where(F.size("header") > 0).select(F.col(file_col), F.col(row_col), record.alias("record"))
 
 
 def header_columns(

@@ -372,6 +372,23 @@ def review_queue(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def daily_cash_flow(entries: DataFrame) -> DataFrame:
+    """Net cash movement per bank and day with the running total since the first statement day.
+
+    Built from the ledger entries (one row per statement line), not the published
+    fact, whose repeated taxonomy labels would count a movement twice.  Days are
+    aggregated first, so the running window sees one row per bank and day.
+    """
+    amount = F.col("vl_transacao").cast("double")
+    per_day = entries.groupBy("ds_banco", F.col("dt_transacao").alias("day")).agg(
+        F.count("*").alias("entries"),
+        F.coalesce(F.sum(F.when(~F.col("fl_debito"), amount)), F.lit(0.0)).alias("credits"),
+        F.coalesce(F.sum(F.when(F.col("fl_debito"), amount)), F.lit(0.0)).alias("debits"),
+    ).withColumn("net", F.col("credits") - F.col("debits"))
+    running = Window.partitionBy("ds_banco").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("running_net", F.sum("net").over(running))
+
+
 # ------------------------------------------------------------------ entry points over a data folder
 
 
@@ -459,5 +476,9 @@ def approx_distinct_customers_query(spark: SparkSession, folder: str) -> DataFra
     return approx_distinct_customers(_latest(spark, folder))
 
 
+def daily_cash_flow_query(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_cash_flow(gold.ledger_entries_query(spark, folder))
+
+
 def approx_ticket_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_ticket_quantiles(_latest(spark, folder))

@@ -224,11 +224,12 @@ def bank3_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     src = landed_lines(bank3_files(lines)).withColumn("cells", split_csv(F.col("text")))
     headers = _bank3_headers(src).select("file_name", "header_line", F.size("names").alias("_width"), *_pick("names", BANK3_COLUMNS))
-    body = src.join(headers, "file_name").where(F.col("line_no") > F.col("header_line"))
-    # pad or cut to the header width, then clean every cell
-    body = body.withColumn(
-        "cells", F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: _cell(F.get(F.col("cells"), i)))
-    ).where(~F.forall("cells", lambda c: c.isNull()))
+    # clean every cell before the join, so no expression after it mixes the two sides in a lambda
+    body = src.withColumn("cells", F.transform("cells", _cell)).join(headers, "file_name")
+    body = body.where(F.col("line_no") > F.col("header_line"))
+    # pad with NULLs or cut to the header width
+    padded = F.slice(F.concat(F.col("cells"), F.array_repeat(F.lit(None).cast("string"), F.col("_width"))), 1, F.col("_width"))
+    body = body.withColumn("cells", padded).where(~F.forall("cells", lambda c: c.isNull()))
     typed = body.select(
         "file_name",
         "line_no",

@@ -120,3 +120,28 @@ def test_windows_follow_mode(spark, tiny):
     windows = modes.plan_extraction_windows(spark, tiny).collect()
     for w in windows:
         assert w.window_start <= w.window_end
+
+
+def test_daily_cash_flow_against_entries(spark, small):
+    entries = gold.ledger_entries_query(spark, small).collect()
+    want = {}
+    for e in entries:
+        if e.dt_transacao is None:
+            continue
+        k = (e.ds_banco, e.dt_transacao)
+        n, c, d = want.get(k, (0, 0.0, 0.0))
+        amount = e.vl_transacao or 0.0
+        if e.fl_debito is True:
+            d += amount
+        elif e.fl_debito is False:
+            c += amount
+        want[k] = (n + 1, c, d)
+    got = {(r.ds_banco, r.day): r for r in reports.daily_cash_flow_query(spark, small).collect() if r.day is not None}
+    assert set(got) == set(want)
+    running = {}
+    for (bank, day) in sorted(want):
+        n, c, d = want[(bank, day)]
+        running[bank] = running.get(bank, 0.0) + c - d
+        r = got[(bank, day)]
+        assert r.entries == n and abs(r.credits - c) < 1e-6 and abs(r.debits - d) < 1e-6
+        assert abs(r.running_net - running[bank]) < 1e-4
