@@ -24,8 +24,6 @@ from sudsflow.plans.rules import REVIEW_LABEL, override_labels
 from sudsflow.session import checkpoint_root
 from sudsflow.sources.pos import settlement_key_from_request
 from sudsflow.sources.tables import (
-    ACCOUNT_SHEETS,
-    CARD_PAGES,
     CATEGORY_OVERRIDES,
     CATEGORY_RULES,
     CATEGORY_TAXONOMY,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sudsflow.operators.constraints import key_violations
 from sudsflow.operators.rules import with_validity
-from sudsflow.sources.tables import CATEGORY_OVERRIDES, CATEGORY_RULES, CATEGORY_TAXONOMY, read_table
+from sudsflow.sources.tables import CATEGORY_RULES, CATEGORY_TAXONOMY, read_table
 
 # The category every unexplained transaction falls into, awaiting manual review.
 REVIEW_LABEL = "Transação não Identificada - Avaliar"

@@ -15,10 +15,8 @@ from sudsflow.functions.dates import parse_dmy_date, parse_dmy_timestamp, parse_
 from sudsflow.functions.numbers import comma_decimal, comma_decimal_rejected, grouped_money
 from sudsflow.operators.versions import earliest_per_key, latest_per_key, nulls_greatest
 from sudsflow.plans import raw as rawjobs
-from sudsflow.sources import landing
 from sudsflow.sources.pos import (
     CUSTOMER_SCHEMA,
-    LOCAL_OFFSET,
     MACHINE_SCHEMA,
     SALE_COLUMNS,
     STORE_SCHEMA,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sudsflow.functions.dates import strict_dmy_date
 from sudsflow.functions.numbers import lenient_money
-from sudsflow.functions.text import is_blank, normalize_name, strip_whitespace
+from sudsflow.functions.text import normalize_name, strip_whitespace
 
 BOM = "﻿"
 PARTIAL_SUFFIXES = (".crdownload", ".part", ".tmp")
@@ -306,7 +306,3 @@ def distinct_receivables(records: DataFrame) -> DataFrame:
     return records.groupBy(*RECEIVABLE_COLUMNS).agg(last.alias("_last")).select(
         *RECEIVABLE_COLUMNS, F.col("_last.file_name").alias("last_file"), F.col("_last.line_no").alias("last_line")
     )
-
-
-def blank_cell(c: Column) -> Column:
-    return is_blank(c)
