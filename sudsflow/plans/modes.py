@@ -105,7 +105,7 @@ def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime
     """Windows per source for the chosen mode (both inputs are one-row-per-source tables)."""
     spark = mode.sparkSession
     incremental = mode.select(F.col("raw_table").alias("source"), (F.col("mode") == "incremental").alias("incremental"))
-    today = F.lit(run_time.date())
+    today = F.lit(run_time.date().isoformat()).cast("date")
     cfg = spark.createDataFrame(
         [
             ("bank1", FOUNDATION["bank1"][0], FOUNDATION["bank1"][1]),
@@ -136,7 +136,7 @@ def extraction_windows(mode: DataFrame, marks: DataFrame, run_time: dt.datetime
         F.when(F.col("incremental"), F.coalesce(F.col("high_water") - overlap, F.col("f_start")))
         .otherwise(F.col("f_start"))
         .alias("start"),
-        F.when(F.col("incremental"), F.lit(run_time).cast("timestamp_ntz")).otherwise(F.col("f_end")).alias("end"),
+        F.when(F.col("incremental"), F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")).otherwise(F.col("f_end")).alias("end"),
     )
     return date_windows(bank_ranges, BANK_WINDOW_DAYS).unionByName(timestamp_windows(api_ranges))
 
