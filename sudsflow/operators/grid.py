@@ -104,6 +104,56 @@ def clean_grids(
     return data.where(F.size("header") > 0).select(F.col(file_col), F.col(row_col), record.alias("record"))
 
 
+def grid_fields(
+    grid: DataFrame,
+    fields: dict[str, tuple[str, ...]],
+    file_col: str = "file_name",
+    row_col: str = "row_no",
+    cells_col: str = "cells",
+    min_filled: int = 4,
+) -> DataFrame:
+    """Selected columns of every kept data row, by cleaned header name.
+
+    ``fields`` maps an output column to the header names that may carry it, in
+    order of preference (a row takes the first that holds a value).  Header
+    names, the columns holding data and the position of every field are
+    resolved once per file on a one-row-per-file table; each data row then only
+    indexes into its cells.  Same header, footer and ghost-column rules as
+    :func:`clean_grids`.
+    """
+    data = locate_table(grid, file_col, row_col, cells_col, min_filled)
+    positions = F.sequence(F.lit(0), F.greatest(F.size(cells_col), F.size("header")) - 1)
+    per_file = (
+        data.select(
+            file_col,
+            "header",
+            F.explode(F.filter(positions, lambda i: ~is_blank(F.get(F.col(cells_col), i)))).alias("_pos"),
+        )
+        .groupBy(file_col)
+        .agg(F.first("header").alias("_header"), F.collect_set("_pos").alias("_used"))
+        .withColumn("_names", header_names(F.col("_header")))
+    )
+
+    def at(name: str) -> Column:
+        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+        kept = ~is_blank(F.get(F.col("_header"), pos - 1)) & F.array_contains(F.col("_used"), pos - 1)
+        return F.when((pos > 0) & kept, pos).otherwise(F.lit(0))
+
+    wanted = sorted({n for names in fields.values() for n in names})
+    per_file = per_file.select(file_col, *[at(n).alias(f"_at_{n}") for n in wanted])
+
+    def value(name: str) -> Column:
+        pos = F.col(f"_at_{name}")
+        return F.when(pos > 0, F.get(F.col(cells_col), pos - 1))
+
+    out = data.join(per_file, file_col).where(F.size("header") > 0)
+    return out.select(
+        F.col(file_col),
+        F.col(row_col),
+        *[F.coalesce(*[value(n) for n in names]).alias(col) for col, names in fields.items()],
+    )
+
+
 def header_columns(
     grid: DataFrame,
     file_col: str = "file_name",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sudsflow.functions.hashing import sha256_hex
-from sudsflow.operators.grid import clean_grids
+from sudsflow.operators.grid import grid_fields
 from sudsflow.operators.raw_store import RawTable
 from sudsflow.operators.versions import earliest_per_key
 from sudsflow.session import checkpoint_root, new_work_dir
@@ -107,14 +107,8 @@ def raw_entity(raw: DataFrame, basename: str) -> DataFrame:
 
 def bank1_records(sheets: DataFrame) -> DataFrame:
     """Distinct statement rows of the cleaned sheets, under the canonical column names."""
-    rec = clean_grids(sheets).select("record")
-
-    def field(name: str) -> Column:
-        value = F.try_element_at("record", F.lit(name))
-        other = BANK1_SPELLINGS.get(name)
-        return F.coalesce(value, F.try_element_at("record", F.lit(other))) if other else value
-
-    return rec.select(*[field(c).alias(c) for c in BANK1_COLUMNS]).distinct()
+    fields = {c: (c, BANK1_SPELLINGS[c]) if c in BANK1_SPELLINGS else (c,) for c in BANK1_COLUMNS}
+    return grid_fields(sheets, fields).select(*BANK1_COLUMNS).distinct()
 
 
 # ------------------------------------------------------------------ bank 3 statements
