@@ -45,11 +45,13 @@ def locate_table(
     row_col: str = "row_no",
     cells_col: str = "cells",
     min_filled: int = 4,
+    with_names: bool = False,
 ) -> DataFrame:
     """Data rows of every file with the file's header cells attached.
 
-    Returns ``file, row_no, cells, header`` for the rows between the header and
-    the footer.
+    Returns ``file, row_no, cells, header`` (and ``_names``, the cleaned column
+    names computed once on the header row, when ``with_names``) for the rows
+    between the header and the footer.
     """
     g = without_copies(grid.select(file_col, row_col, cells_col), file_col, row_col)
     g = g.withColumn("_filled", _non_blank_count(F.col(cells_col)))
@@ -67,10 +69,13 @@ def locate_table(
     ).withColumn(
         "_header", F.first(F.when(F.col(row_col) == F.col("_header_row"), F.col(cells_col)), ignorenulls=True).over(whole)
     )
+    extra = []
+    if with_names:
+        on_header = F.when(F.col(row_col) == F.col("_header_row"), header_names(F.col(cells_col)))
+        g = g.withColumn("_names", F.first(on_header, ignorenulls=True).over(whole))
+        extra = [F.col("_names")]
     data = g.where(after & (F.col("_footer_row").isNull() | (F.col(row_col) < F.col("_footer_row"))))
-    return data.select(
-        F.col(file_col), F.col(row_col), F.col(cells_col), F.col("_header").alias("header")
-    )
+    return data.select(F.col(file_col), F.col(row_col), F.col(cells_col), F.col("_header").alias("header"), *extra)
 
 
 def clean_grids(
@@ -86,12 +91,12 @@ def clean_grids(
     file partition as the header search (the distinct patterns of non-blank
     positions, unioned), so no join is needed and every expression reads one row.
     """
-    data = locate_table(grid, file_col, row_col, cells_col, min_filled)
+    data = locate_table(grid, file_col, row_col, cells_col, min_filled, with_names=True)
     positions = F.sequence(F.lit(0), F.greatest(F.size(cells_col), F.size("header")) - 1)
     pattern = F.filter(positions, lambda i: ~is_blank(F.get(F.col(cells_col), i)))
     whole = Window.partitionBy(file_col)
     data = data.withColumn("_used", F.array_distinct(F.flatten(F.collect_set(pattern).over(whole))))
-    data = data.withColumn("_names", header_names(F.col("header"))).withColumn(
+    data = data.withColumn(
         "_kept",
         F.filter(
             F.sequence(F.lit(0), F.size("header") - 1),
