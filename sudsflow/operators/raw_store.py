@@ -83,7 +83,12 @@ class RawTable:
                     .drop("_stored_version")
                 )
             else:
-                batch = batch.join(stored.select(*keys), keys, "left_anti")
+                stored_keys = stored.select(*keys)
+                parts = [c for c in self.partition_by if c in keys]
+                if parts:
+                    # only partitions the batch touches: lets dynamic partition pruning skip the rest
+                    stored_keys = stored_keys.join(batch.select(*parts).distinct(), parts, "left_semi")
+                batch = batch.join(stored_keys, keys, "left_anti")
         load_id = load_id or uuid.uuid4().hex
         out = batch.withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.localtimestamp())
         writer = out.write.mode("append")
