@@ -156,3 +156,26 @@ def test_report_links(spark):
     df = spark.createDataFrame(mails, "message_id long, html string")
     got = {r.message_id: r.link for r in report_links(df).collect()}
     assert got == {1: "https://x.example/r1", 2: "https://t.example/ls/click?u=1", 3: None}
+
+
+def test_grid_fields_by_header_position(spark):
+    from sudsflow.operators.grid import grid_fields
+
+    rows = [
+        ("a.xls", 0, ["Extrato", None, None, None, None]),
+        ("a.xls", 1, ["Data", "Histrico", "Débito", "Saldo", "Vazia"]),
+        ("a.xls", 2, ["01/05/2024", "PIX", "1,00", "9,00", None]),
+        ("a.xls", 3, ["02/05/2024", None, "2,00", "7,00"]),
+        ("b.xls", 0, ["Data", "Histórico", "Histrico", "Débito", "Saldo"]),
+        ("b.xls", 1, ["03/05/2024", None, "TED", "3,00", "4,00"]),
+        ("b.xls", 2, ["04/05/2024", "DOC", "x", "5,00", "1,00"]),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, row_no long, cells array<string>")
+    fields = {"data": ("data",), "historico": ("historico", "histrico"), "vazia": ("vazia",), "credito": ("credito",)}
+    got = sorted(tuple(r) for r in grid_fields(df, fields).collect())
+    assert got == [
+        ("a.xls", 2, "01/05/2024", "PIX", None, None),
+        ("a.xls", 3, "02/05/2024", None, None, None),
+        ("b.xls", 1, "03/05/2024", "TED", None, None),
+        ("b.xls", 2, "04/05/2024", "DOC", None, None),
+    ]
