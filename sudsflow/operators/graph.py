@@ -2,10 +2,9 @@
 
 Links are never materialised pairwise: every entity holding a value is linked to
 the smallest entity holding that value (a star per value), so a value shared by
-a million records adds a million edges, not a trillion.  Components are then
-found by iterative minimum-label propagation with pointer jumping; each round
-is a join plus a grouped minimum, lineage is cut by checkpointing, and the loop
-stops when no label changes (one small count per round).
+a million records adds a million edges, not a trillion.  Components
+are then found by turning each one into a star around its smallest node, in rounds
+of joins and grouped minimums with a checkpoint after each.
 """
 
 from __future__ import annotations
@@ -24,27 +23,34 @@ def star_edges(memberships: DataFrame, node: str = "node", value: str = "value")
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id of the component."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` where component is the smallest node id of the component.
+
+    ``edges`` has ``src`` and ``dst`` in either direction. Each round links all larger
+    neighbours of a node to its smallest one, then all smaller neighbours to theirs,
+    until every component is a star around its smallest node. The rounds grow with the
+    logarithm of the longest chain, and each keeps at most one row per edge.
+    """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # propagate: each node takes the smallest label among itself and its neighbours
-        spread = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        step = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jumping: adopt the label of your label
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("_grand", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+    links = links.where(F.col("node") != F.col("low")).distinct().checkpoint()
+    before = _state(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+        least = both.groupBy("node").agg(F.min("low").alias("_least")).select("node", F.least("node", "_least").alias("_least"))
+        larger = both.join(least, "node").where(F.col("low") > F.col("node"))
+        links = larger.select(F.col("low").alias("node"), F.col("_least").alias("low")).distinct()
+
+        least = links.groupBy("node").agg(F.min("low").alias("_least"))
+        moved = links.join(least, "node").select(F.explode(F.array(F.struct(F.col("low").alias("node"), F.col("_least").alias("low")), F.struct("node", F.col("_least").alias("low")))).alias("_link"))
+        links = moved.select("_link.*").where(F.col("node") != F.col("low")).distinct().checkpoint()
+        after = _state(links)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    return nodes.select("node").distinct().join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
+
+
+def _state(links: DataFrame) -> tuple[int, int | None]:
+    """Number of links and a checksum that changes with any of them."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first())

@@ -169,3 +169,12 @@ def test_constraints(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "k int, v string")
     assert key_violations(df, "t", ["k"]).first().violations == 3
     assert not_null_violations(df, "t", ["v"]).first().violations == 1
+
+
+def test_components_of_a_long_chain(spark):
+    """The smallest id sits at one end of a chain whose other ids rise towards it."""
+    chain = [1, *range(500, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    nodes = spark.range(1, 502).withColumnRenamed("id", "node")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**dict.fromkeys(chain, 1), 501: 501}
