@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from sudsflow.llm.decontamination import benchmark_hits
 from sudsflow.llm.language_id import language_profiles, predicted_language
+from sudsflow.llm.mixing import mix
+from sudsflow.llm.neighbours import compare_with_next
 from sudsflow.llm.simhash import near_duplicate_groups
 from sudsflow.llm.token_counts import count_tokens
+from sudsflow.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,29 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near duplicates of each document."""
     groups = near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piecewise hashes of each document, of an edited copy, and how alike they are."""
+    return compare_with_next(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from four fifths of the labels."""
+    labels = table(spark, data_dir, "labels").where(~fold("doc_id", 5, 0))
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, labels)
+    scored = documents.select("doc_id", fold("doc_id", 5, 0).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_domain() -> Column:
+    """Family of a source: its name without the number, as in ``web`` for ``web12``."""
+    return F.regexp_extract("source", "^(.*?)[0-9]*$", 1)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents chosen so that languages share the tokens equally, and sources within each."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "lang", "source", F.size(F.split(F.trim("text"), "\\s+")).alias("n_tokens"))
+    levels = {"domain": source_domain(), "lang": F.col("lang"), "source": F.col("source")}
+    return mix(documents, levels, F.col("n_tokens"), share=0.5, max_epochs=4, seed=10)
