@@ -13,6 +13,7 @@ from sudsflow.llm.decontamination import benchmark_hits
 from sudsflow.llm.language_id import language_profiles, predicted_language
 from sudsflow.llm.mixing import mix
 from sudsflow.llm.neighbours import compare_with_next
+from sudsflow.llm.repeats import repeat_report
 from sudsflow.llm.simhash import near_duplicate_groups
 from sudsflow.llm.token_counts import count_tokens
 from sudsflow.llm.toxicity import fit_toxicity, toxicity_score
@@ -83,3 +84,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "lang", "source", F.size(F.split(F.trim("text"), "\\s+")).alias("n_tokens"))
     levels = {"domain": source_domain(), "lang": F.col("lang"), "source": F.col("source")}
     return mix(documents, levels, F.col("n_tokens"), share=0.5, max_epochs=4, seed=10)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 50 bytes that an earlier one has."""
+    return repeat_report(table(spark, data_dir, "documents"), length=50)
