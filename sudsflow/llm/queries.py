@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sudsflow.llm.decontamination import benchmark_hits
 from sudsflow.llm.language_id import language_profiles, predicted_language
+from sudsflow.llm.language_model import score_texts
 from sudsflow.llm.mixing import mix
 from sudsflow.llm.neighbours import compare_with_next
 from sudsflow.llm.repeats import repeat_report
@@ -89,3 +90,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without passages of 50 bytes that an earlier one has."""
     return repeat_report(table(spark, data_dir, "documents"), length=50)
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document, from a model of six sevenths of them."""
+    return score_texts(table(spark, data_dir, "documents"), fold("doc_id", 7, 2))

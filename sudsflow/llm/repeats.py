@@ -213,7 +213,7 @@ def repeated_bytes(documents: DataFrame, doc_id: str, text: str, length: int, sc
                 continue
             part = runs.only(chosen)
             around = [np.concatenate([data[f:a], data[a + ANCHOR : e + length]]) for f, a, e in zip(part.first, part.anchor, part.last)]
-            messages[b] = {"anchor": part.key, "content": part.content, "doc": owner[chosen], "windows": (part.last - part.first + 1).astype(np.uint8), "left": (part.anchor - part.first).astype(np.uint8), "around": np.concatenate(around)}
+            messages[b] = {"anchor": part.key.astype(np.uint32), "content": part.content, "doc": owner[chosen], "windows": (part.last - part.first + 1).astype(np.uint8), "left": (part.anchor - part.first).astype(np.uint8), "around": np.concatenate(around)}
         return outgoing(table, messages)
 
     def cut(table: pa.Table, replies: dict[int, Message]) -> pa.Table:

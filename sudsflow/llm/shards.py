@@ -16,16 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text of one shard, which one task holds in memory.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 #: What a shard knows of one bucket, or a bucket of one shard: named arrays.
 Message = dict[str, np.ndarray]
 
 
 def packed(message: Message) -> bytes:
-    """Named arrays as bytes: for each a line with name, type and length, then its values."""
+    """Named arrays as bytes: for each a line with name, type and length, then its values.
+
+    Whole numbers of 64 bits take 32 where all of them fit.
+    """
     parts = []
     for name, values in message.items():
+        if values.dtype == np.int64 and len(values) and 0 <= values.min() and values.max() < 2**32:
+            values = values.astype(np.uint32)
         head = f"{name}:{values.dtype.str}:{len(values)};".encode()
         parts += [len(head).to_bytes(2, "little"), head, values.tobytes()]
     return b"".join(parts)
