@@ -23,7 +23,7 @@ Message = dict[str, np.ndarray]
 
 
 def packed(message: Message) -> bytes:
-    """Named arrays as bytes: for each a line with name, type and length, then its values.
+    """Named arrays as compressed bytes: for each a line with name, type and length, then its values.
 
     Whole numbers of 64 bits take 32 where all of them fit.
     """
@@ -33,11 +33,13 @@ def packed(message: Message) -> bytes:
             values = values.astype(np.uint32)
         head = f"{name}:{values.dtype.str}:{len(values)};".encode()
         parts += [len(head).to_bytes(2, "little"), head, values.tobytes()]
-    return b"".join(parts)
+    data = b"".join(parts)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> Message:
     message, at = {}, 0
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     while at < len(data):
         head = data[at + 2 : at + 2 + int.from_bytes(data[at : at + 2], "little")]
         name, kind, length = head[:-1].decode().split(":")
