@@ -31,10 +31,10 @@ def parse_dmy_date(c: Column | str) -> Column:
 
 
 def parse_dmy_timestamp(c: Column | str) -> Column:
-    """dd/mm/yyyy HH:MM:SS (seconds optional) -> timestamp_ntz; otherwise NULL."""
+    """dd/mm/yyyy HH:MM:SS -> timestamp_ntz; otherwise NULL."""
     c = _col(c)
-    pattern = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})(:\d{2})?$"
-    iso = F.regexp_replace(c, pattern, "$3-$2-$1 $4:$5$6")
+    pattern = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
+    iso = F.regexp_replace(c, pattern, "$3-$2-$1 $4")
     return F.when(c.rlike(pattern), iso.try_cast("timestamp_ntz"))
 
 

@@ -1,9 +1,8 @@
-"""Daily revenue forecast per store: a robust recent level times a weekday profile.
+"""Daily revenue forecast per store: a recent level times a weekday profile.
 
 For each store the history is completed with zero-revenue days.  The level is
-the median (by default) of the last ``level_days``: forecasts are judged by
-absolute error, which the median minimises, and it is not dragged by single
-large days.  An optional weekday profile (each weekday's mean over the last
+the mean (by default) of the last ``level_days``, so the forecasts add up to the
+revenue to expect; the median would be zero for stores that sell on few days.  An optional weekday profile (each weekday's mean over the last
 ``profile_weeks`` weeks relative to the mean of that span) is pulled towards 1
 by ``weekday_weight``; backtests on the sales history found no weekday effect
 worth its noise, so it is off by default.  Every step is a grouped aggregate
@@ -26,8 +25,8 @@ def complete_days(daily: DataFrame, last_date: Column) -> DataFrame:
 def weekday_profile_forecast(
     daily: DataFrame,
     horizon: int = 28,
-    level_days: int = 84,
-    statistic: str = "median",
+    level_days: int = 182,
+    statistic: str = "mean",
     profile_weeks: int = 8,
     weekday_weight: float = 0.0,
 ) -> DataFrame:

@@ -7,48 +7,23 @@ to the smaller pattern, then the smaller label (binary order).
 
 Two strategies produce the same answer:
 
-* ``chain`` -- the valid rules (a small, bounded configuration table) are
-  compiled into one ``CASE WHEN text RLIKE p1 ... END`` expression, evaluated
-  per row inside whole-stage codegen with no shuffle at all;
-* ``join``  -- for rule sets too large to inline, distinct texts are joined to
-  the rules on ``rlike`` and the best match per text is kept with ``min_by``.
+* ``chain`` -- the valid rules become one expression that takes the first match,
+  evaluated per row with no shuffle at all;
+* ``join``  -- distinct texts are joined to the rules on ``rlike`` and the best
+  match per text is kept with ``min_by``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
-
-# Above this many rules the compiled chain gets unwieldy; use the join strategy.
-MAX_CHAIN_RULES = 2000
 
 RULE_RESULT = "struct<nr_prioridade: int, ds_regex: string, ds_categoria: string>"
 
 
 def pattern_compiles(pattern: Column) -> Column:
-    """True when the pattern is a valid regular expression, checked in the executors.
-
-    The check is defined inline so executors need nothing but the standard
-    library to run it.
-    """
-
-    def compiles(patterns: pd.Series) -> pd.Series:
-        import re as regex
-
-        def ok(p: object) -> bool:
-            if p is None:
-                return False
-            try:
-                regex.compile(str(p))
-            except regex.error:
-                return False
-            return True
-
-        return patterns.map(ok).astype(bool)
-
-    return F.pandas_udf(compiles, BooleanType())(pattern)
+    """True when the pattern is valid for the engine that runs it."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
 def with_validity(rules: DataFrame) -> DataFrame:
@@ -60,52 +35,36 @@ def _ranking(priority: Column, pattern: Column, label: Column) -> Column:
     return F.struct(priority.isNull(), priority, pattern, label)
 
 
-def _valid_pattern(p: object) -> bool:
-    import re as regex
-
-    if p is None:
-        return False
-    try:
-        regex.compile(str(p))
-    except regex.error:
-        return False
-    return True
-
-
 def ranked_rules(rules: DataFrame) -> list[tuple[int | None, str, str]]:
-    """Valid rules in precedence order, fetched from the (bounded) rule table.
-
-    The table is configuration with a fixed size; it is fetched once, checked
-    against ``MAX_CHAIN_RULES`` and validated where it is compiled.
-    """
-    rows = rules.select("priority", "pattern", "label").limit(MAX_CHAIN_RULES + 1).collect()
-    if len(rows) > MAX_CHAIN_RULES:
-        raise ValueError("too many rules to compile; use strategy='join'")
-    valid = {(r.priority, r.pattern, r.label) for r in rows if _valid_pattern(r.pattern) and r.label is not None}
+    """Valid rules in precedence order, fetched from the hand-kept rule table."""
+    rows = with_validity(rules).where("valid and label is not null").select("priority", "pattern", "label").distinct().collect()
     return sorted(
-        valid,
+        (tuple(r) for r in rows),
         key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1].encode(), r[2].encode()),
     )
 
 
 def rule_chain(text: Column, rules: list[tuple[int | None, str, str]]) -> Column:
     """The winning rule for ``text`` as a struct, NULL when nothing matches."""
-    out = F.lit(None).cast(RULE_RESULT)
-    for priority, pattern, label in reversed(rules):
-        hit = F.struct(
-            F.lit(priority).cast("int").alias("nr_prioridade"),
-            F.lit(pattern).alias("ds_regex"),
-            F.lit(label).alias("ds_categoria"),
+    hits = [
+        F.when(
+            text.rlike(pattern),
+            F.struct(
+                F.lit(priority).cast("int").alias("nr_prioridade"),
+                F.lit(pattern).alias("ds_regex"),
+                F.lit(label).alias("ds_categoria"),
+            ),
         )
-        out = F.when(text.rlike(pattern), hit).otherwise(out)
-    return out
+        for priority, pattern, label in rules
+    ]
+    return F.coalesce(*hits, F.lit(None).cast(RULE_RESULT))
 
 
 def match_by_join(texts: DataFrame, text_col: str, rules: DataFrame) -> DataFrame:
     """``(text, rule struct)`` for distinct texts by joining them to the valid rules."""
     valid = with_validity(rules).where("valid").select("priority", "pattern", "label")
     distinct = texts.select(text_col).distinct()
-    matches = distinct.join(F.broadcast(valid), F.expr(f"regexp_like({text_col}, pattern)"), "inner")
+    matches = distinct.join(valid, F.expr(f"regexp_like({text_col}, pattern)"), "inner")
     best = matches.groupBy(text_col).agg(
         F.min_by(
             F.struct(

@@ -58,7 +58,10 @@ class Run:
         keys: Sequence[str] = (),
         sort_by: Sequence[F.Column] = (),
     ) -> None:
-        """Compute and overwrite one table unless an earlier step failed."""
+        """Compute and overwrite one table unless an earlier step failed.
+
+        A table with key violations is refused and reported; the run goes on.
+        """
         n = len(self.steps) + 1
         if self.failed:
             self.steps.append((n, layer, table, "skipped", None, 0.0, None))
@@ -69,7 +72,6 @@ class Run:
             if keys:
                 bad = key_violations(df, table, list(keys)).first()["violations"]
                 if bad:
-                    self.failed = True
                     self.steps.append((n, layer, table, "refused", None, time.perf_counter() - start, f"{bad} key violations"))
                     return
             if sort_by:
@@ -147,7 +149,7 @@ def transform(run: Run, raw: Callable[[str], DataFrame], rules_in: dict[str, Dat
     b(
         "gold",
         "f_ciclos",
-        lambda: gold.cycles_fact(r("silver", "ciclos"), r("gold", "d_maquinas"), r("gold", "d_metodopagamento")),
+        lambda: gold.cycles_fact(r("silver", "ciclos"), gold.machines(r("silver", "maquinas")), r("gold", "d_metodopagamento")),
     )
 
 

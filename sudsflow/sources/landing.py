@@ -13,8 +13,8 @@ from sudsflow.functions.text import normalize_name, strip_whitespace
 BOM = "﻿"
 PARTIAL_SUFFIXES = (".crdownload", ".part", ".tmp")
 
-# One CSV field after an optional leading comma: a quoted field ("" escapes a quote) or plain text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted field ("" escapes a quote) or plain text.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Header text that marks the start of a bank 3 statement table.
 BANK3_HEADER_MARKER = "Data Lançamento"
@@ -122,7 +122,7 @@ def admission_status(files: DataFrame) -> DataFrame:
     status = (
         F.when(is_partial("file_name"), "partial")
         .when((F.col("size_bytes") == 0) | (F.col("head") == ""), "empty")
-        .when(F.trim(F.col("head")).startswith("<") | (ctype == "text/html"), "html")
+        .when(strip_whitespace(F.col("head")).startswith("<") | (ctype == "text/html"), "html")
         .when(~ctype.contains("csv") & ~name.endswith(".csv"), "not_csv")
         .otherwise("accepted")
     )
@@ -131,7 +131,7 @@ def admission_status(files: DataFrame) -> DataFrame:
 
 def split_csv(text: Column) -> Column:
     """Comma-separated fields with double-quote quoting; quotes removed, '""' unescaped."""
-    raw = F.regexp_extract_all(text, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

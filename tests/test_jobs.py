@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sudsflow.operators.grid import clean_grids, header_columns
-from sudsflow.plans import files, forecasting, gold, modes, raw, reports, rules, silver, suggestions
+from sudsflow.plans import files, forecasting, gold, modes, pipeline, raw, reports, rules, silver, suggestions
 from sudsflow.sources.tables import ACCOUNT_SHEETS, CATEGORY_TAXONOMY, read_table
 
 from .conftest import rows_of
@@ -145,3 +145,18 @@ def test_daily_cash_flow_against_entries(spark, small):
         r = got[(bank, day)]
         assert r.entries == n and abs(r.credits - c) < 1e-6 and abs(r.debits - d) < 1e-6
         assert abs(r.running_net - running[bank]) < 1e-4
+
+
+def test_whole_run_publishes_the_facts(spark, tiny):
+    """A dimension whose key check fails is reported, and the facts are written all the same."""
+    status = {r["table_name"]: r["status"] for r in pipeline.transform_all_layers(spark, tiny).collect()}
+    assert [status[t] for t in ("f_contacorrente", "f_faturacartao", "f_vendas", "f_ciclos")] == ["ok"] * 4
+    assert set(status.values()) <= {"ok", "refused"}
+
+
+def test_forecast_total_is_near_the_actual_total(spark, small):
+    daily = forecasting.daily_gross(silver.silver_sales_latest(spark, small)).cache()
+    last = daily.agg(F.max("day")).first()[0]
+    recent = daily.where(F.datediff(F.lit(last), F.col("day")) < 182).agg(F.sum("value")).first()[0]
+    total = forecasting.forecast(daily).agg(F.sum("forecast_gross")).first()[0]
+    assert 0.8 < total / (recent / 182 * 28) < 1.3

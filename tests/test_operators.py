@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sudsflow.operators.constraints import key_violations, not_null_violations
 from sudsflow.operators.graph import connected_components, star_edges
+from sudsflow.sources.landing import split_csv
 from sudsflow.operators.history import merge_history, versions
 from sudsflow.operators.keys import ordered_key
 from sudsflow.operators.raw_store import RawTable
@@ -178,3 +179,17 @@ def test_components_of_a_long_chain(spark):
     nodes = spark.range(1, 502).withColumnRenamed("id", "node")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**dict.fromkeys(chain, 1), 501: 501}
+
+
+def test_thousands_of_rules_in_order(spark):
+    """Patterns are judged by the engine that runs them."""
+    rules = [(i, f"word{i}x", f"label{i}") for i in range(3000)] + [(5000, r"^\p{L}+$", "letters"), (1, "(?P<n>pix)", "other engine"), (2, "(", "broken")]
+    frame = spark.createDataFrame(rules, "priority int, pattern string, label string")
+    texts = spark.createDataFrame([("word2999x word7x",), ("caf\u00e9",), ("pix 1",)], "t string")
+    found = {r.t: r.rule and r.rule.ds_categoria for r in first_matching_rule(texts, "t", frame).collect()}
+    assert found == {"word2999x word7x": "label7", "caf\u00e9": "letters", "pix 1": None}
+
+
+def test_csv_line_with_an_empty_first_cell(spark):
+    lines = spark.createDataFrame([(",a,b",), ('"x ""y"", z",,',), ("",)], "line string")
+    assert [r.c for r in lines.select(split_csv(F.col("line")).alias("c")).collect()] == [["", "a", "b"], ['x "y", z', "", ""], [""]]
