@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slices of a leaf's order whose token sums are compared before single documents are.
-SLICES = 4096
+#: The first 12 bits of a document's place name its slice of the leaf's order.
+SLICE_SHIFT = 52
 #: Leaves up to this number are sent to all tasks instead of dealing out the documents.
 BROADCAST_LEAVES = 20_000
 
@@ -74,8 +74,9 @@ def mix(documents: DataFrame, levels: dict[str, Column], tokens: Column, key: st
 
     ``levels`` gives each level of the tree, outermost first, as a column expression.
     The budget is ``share`` times all tokens. NULL values make nodes of their own.
-    Documents without tokens are not selected. A column ``epochs`` is replaced. Each leaf gets its budget to within one
-    document; rows with the same key stand together in a leaf's order.
+    Documents without tokens are not selected. A column ``epochs`` is replaced. Each leaf
+    gets its budget to within one document; rows with the same key stand together in a
+    leaf's order.
     """
     names = [f"_level{i}_{name}" for i, name in enumerate(levels)]
     relative = {f"_level{i}_{name}": (weights or {}).get(name, {}) for i, name in enumerate(levels)}
@@ -97,7 +98,7 @@ def mix(documents: DataFrame, levels: dict[str, Column], tokens: Column, key: st
 
     # The slice in which each leaf's prefix ends, then the document within it.
     ranked = with_plan(counted, planned).select(*names, "_rest", "tokens", place("_key").alias("_place"))
-    ranked = ranked.withColumn("_slice", F.shiftright("_place", 52))
+    ranked = ranked.withColumn("_slice", F.shiftright("_place", SLICE_SHIFT))
     slices = ranked.groupBy(*names, "_rest", "_slice").agg(F.sum("tokens").alias("tokens"))
     running = Window.partitionBy(*names).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
     slices = slices.withColumn("_until", F.sum("tokens").over(running)).where("_until > _rest and _until - tokens <= _rest")
