@@ -26,8 +26,9 @@ from sudsflow.llm.suffix_groups import suffix_array
 from sudsflow.llm.textbytes import mixed, prefix_hashes, slices, span_hashes, text_buffer
 
 ANCHOR = 36
-#: Symbols of one suffix array.
-ARRAY_SYMBOLS = 300_000
+#: Symbols of one suffix array and bytes hashed at once: both small enough for the processor's cache.
+ARRAY_SYMBOLS = 30_000
+SLICE_BYTES = 1 << 15
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -57,14 +58,14 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """All strings of a shard's texts in runs by anchor."""
     found = []
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, SLICE_BYTES):
         start, end = int(offsets[a]), int(offsets[b])
         if end - start < length:
             continue
         part = data[start:end]
         sums = prefix_hashes(part)
         places = np.arange(len(part) - ANCHOR + 1)
-        hashes = span_hashes(sums, places, places + ANCHOR)
+        hashes = span_hashes(sums, slice(0, len(places)), slice(ANCHOR, None))
         tagged = (hashes & np.uint64(0xFFFFFFFF00000000)) | places.astype(np.uint64)
         anchor = (_smallest_ahead(tagged, length - ANCHOR + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         # Strings that start near the end of a text would reach into the next one.
@@ -103,12 +104,14 @@ def _shared_anchors(messages: list[Message]) -> list[Message]:
     return [{"shared": np.packbits(part)} for part in np.split(shared[place], np.cumsum([len(m["anchor"]) for m in messages])[:-1])]
 
 
-def _equal_strings(strings: list[np.ndarray], windows: np.ndarray, width: int) -> np.ndarray:
-    """Number the strings of ``width`` symbols that start in the first ``windows`` places of each row; equal ones alike."""
-    lengths = np.array([len(s) for s in strings])
-    text = np.concatenate(strings)
-    starts = np.cumsum(lengths) - lengths
-    wanted = np.repeat(starts, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+def _inside(sizes: np.ndarray) -> np.ndarray:
+    """Positions from 0 within each of the runs of these sizes, one run after another."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _equal_strings(text: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """Number the strings of ``width`` symbols that start in the first ``windows`` places from each start; equal ones alike."""
+    wanted = np.repeat(starts, windows) + _inside(windows)
     number = np.full(len(text), -1)
     number[wanted] = np.arange(len(wanted))
     order = suffix_array(text)
@@ -123,6 +126,18 @@ def _equal_strings(strings: list[np.ndarray], windows: np.ndarray, width: int) -
     return classes
 
 
+def _also_elsewhere(kind: np.ndarray, around: np.ndarray, begins: np.ndarray, size: int, has: np.ndarray) -> np.ndarray:
+    """Which rows have ``size`` bytes at ``begins`` that another row of the same kind has too."""
+    rows = np.flatnonzero(has)
+    near = kind[rows].astype(np.uint64)
+    for step in range(size):
+        near = mixed(near * np.uint64(256) + around[begins[rows] + step])
+    _, place, times = np.unique(near, return_inverse=True, return_counts=True)
+    found = np.zeros(len(kind), bool)
+    found[rows[times[place] > 1]] = True
+    return found
+
+
 def _smallest_ids(messages: list[Message], length: int) -> list[Message]:
     """For each run asked for: the smallest id that has each of its strings.
 
@@ -134,42 +149,49 @@ def _smallest_ids(messages: list[Message], length: int) -> list[Message]:
     example[row_of] = np.arange(len(row_of))
     smallest = np.full(len(content), NO_ID)
     np.minimum.at(smallest, row_of, joined["doc"])
-    anchors = joined["anchor"][example]
-    _, kind, times = np.unique(anchors, return_inverse=True, return_counts=True)
+    _, kind = np.unique(joined["anchor"][example], return_inverse=True)
+    beside = length - ANCHOR
     windows = joined["windows"][example].astype(np.int64)
-    lengths = windows + length - ANCHOR - 1
-    ends = np.cumsum(joined["windows"].astype(np.int64) + length - ANCHOR - 1)
-    width = length - ANCHOR + 1
-
-    answers = [np.full(n, s) for n, s in zip(windows, smallest)]
-    open_rows = np.flatnonzero(times[kind] > 1)
+    left = joined["left"][example].astype(np.int64)
+    lengths = windows + beside - 1
+    around = joined["around"]
+    begins = np.cumsum(joined["windows"].astype(np.int64) + beside - 1)[example] - lengths
+
+    answers = np.repeat(smallest, windows)
+    answer_at = np.cumsum(windows) - windows
+    # A string holds at least half of its bytes beside the anchor on one side. Where no
+    # other row has that half, the strings that hold it are the row's own.
+    half = (beside + 1) // 2
+    before = _also_elsewhere(kind, around, begins + left - half, half, left >= half)
+    after = _also_elsewhere(kind, around, begins + left, half, lengths - left >= half)
+    open_rows = np.flatnonzero(before | after)
     open_rows = open_rows[np.argsort(kind[open_rows], kind="stable")]
+    skipped = np.where(before, 0, np.maximum(left - beside + half, 0))
+    compared = np.where(after, windows, np.minimum(windows, left - half + 1)) - skipped
+    begins, left, lengths = begins + skipped, left - skipped, compared + beside - 1
     while len(open_rows):
         size = np.cumsum(lengths[open_rows] + 1)
         count = max(1, int(np.searchsorted(size, ARRAY_SYMBOLS)))
-        while count < len(open_rows) and kind[open_rows[count]] == kind[open_rows[count - 1]]:
-            count += 1
+        count = int(np.searchsorted(kind[open_rows], kind[open_rows[count - 1]], side="right"))
         batch, open_rows = open_rows[:count], open_rows[count:]
-        strings = []
-        for row in batch:
-            end = ends[example[row]]
-            around = joined["around"][end - lengths[row] : end].astype(np.int64)
-            left = joined["left"][example[row]]
-            strings.append(np.concatenate([around[:left], [256 + kind[row]], around[left:]]))
-        classes = _equal_strings(strings, windows[batch], width)
+        sizes = lengths[batch] + 1
+        inside, anchor_at = _inside(sizes), np.repeat(left[batch], sizes)
+        source = np.repeat(begins[batch], sizes) + inside - (inside > anchor_at)
+        text = np.where(inside == anchor_at, 256 + np.repeat(kind[batch], sizes), around[np.minimum(source, len(around) - 1)])
+        classes = _equal_strings(text, np.cumsum(sizes) - sizes, compared[batch], beside + 1)
         least = np.full(classes.max() + 1, NO_ID)
-        np.minimum.at(least, classes, np.repeat(smallest[batch], windows[batch]))
-        for row, ids in zip(batch, np.split(least[classes], np.cumsum(windows[batch])[:-1])):
-            answers[row] = ids
+        np.minimum.at(least, classes, np.repeat(smallest[batch], compared[batch]))
+        answers[np.repeat((answer_at + skipped)[batch], compared[batch]) + _inside(compared[batch])] = least[classes]
 
     replies = []
     for rows in np.split(row_of, np.cumsum([len(m["content"]) for m in messages])[:-1]):
-        ids = np.concatenate([answers[r] for r in rows]) if len(rows) else np.empty(0, np.int64)
+        sizes = windows[rows]
+        ids = answers[np.repeat(answer_at[rows], sizes) + _inside(sizes)]
         new = np.ones(len(ids), bool)
         new[1:] = ids[1:] != ids[:-1]
-        new[np.cumsum(windows[rows]) - windows[rows]] = True
+        new[np.cumsum(sizes) - sizes] = True
         at = np.flatnonzero(new)
-        replies.append({"content": content[rows], "windows": windows[rows].astype(np.uint8), "times": np.diff(np.append(at, len(ids))).astype(np.uint8), "doc": ids[at]})
+        replies.append({"content": content[rows], "windows": sizes.astype(np.uint8), "times": np.diff(np.append(at, len(ids))).astype(np.uint8), "doc": ids[at]})
     return replies
 
 
@@ -212,8 +234,10 @@ def repeated_bytes(documents: DataFrame, doc_id: str, text: str, length: int, sc
             if not len(chosen):
                 continue
             part = runs.only(chosen)
-            around = [np.concatenate([data[f:a], data[a + ANCHOR : e + length]]) for f, a, e in zip(part.first, part.anchor, part.last)]
-            messages[b] = {"anchor": part.key.astype(np.uint32), "content": part.content, "doc": owner[chosen], "windows": (part.last - part.first + 1).astype(np.uint8), "left": (part.anchor - part.first).astype(np.uint8), "around": np.concatenate(around)}
+            sizes = part.last - part.first + length - ANCHOR
+            inside = _inside(sizes)
+            around = data[np.repeat(part.first, sizes) + inside + ANCHOR * (inside >= np.repeat(part.anchor - part.first, sizes))]
+            messages[b] = {"anchor": part.key.astype(np.uint32), "content": part.content, "doc": owner[chosen], "windows": (part.last - part.first + 1).astype(np.uint8), "left": (part.anchor - part.first).astype(np.uint8), "around": around}
         return outgoing(table, messages)
 
     def cut(table: pa.Table, replies: dict[int, Message]) -> pa.Table:
@@ -224,6 +248,10 @@ def repeated_bytes(documents: DataFrame, doc_id: str, text: str, length: int, sc
             runs = anchor_runs(data, offsets, length)
             known = {name: np.concatenate([r[name] for r in replies.values()]) for name in next(iter(replies.values()))}
             order = np.argsort(known["content"])
+            # A small table of leading bits spares most strings the search.
+            leading = np.zeros(1 << 22, bool)
+            leading[known["content"] >> np.uint64(42)] = True
+            runs = runs.only(leading[runs.content >> np.uint64(42)])
             slot = np.minimum(np.searchsorted(known["content"], runs.content, sorter=order), len(order) - 1)
             slot = order[slot]
             hit = known["content"][slot] == runs.content
@@ -233,12 +261,13 @@ def repeated_bytes(documents: DataFrame, doc_id: str, text: str, length: int, sc
             begins = np.cumsum(windows) - windows
             owner = _ids(table)[np.searchsorted(offsets, runs.first, side="right") - 1]
             sizes = windows[slot]
-            inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            inside = _inside(sizes)
             earlier = per_string[np.repeat(begins[slot], sizes) + inside] < np.repeat(owner, sizes)
             starts = (np.repeat(runs.first, sizes) + inside)[earlier]
-            cover += np.bincount(starts, minlength=len(cover)).astype(np.int32)
-            cover -= np.bincount(starts + length, minlength=len(cover)).astype(np.int32)
-        return finish(table, data, offsets, np.cumsum(cover[:-1]) > 0)
+            np.add.at(cover, starts, 1)
+            np.subtract.at(cover, starts + length, 1)
+            np.cumsum(cover, out=cover)
+        return finish(table, data, offsets, cover[:-1] > 0)
 
     around = with_replies(shards, ask(shards, anchors, _shared_anchors), surroundings, MESSAGES)
     return with_replies(shards, answered(around, lambda messages: _smallest_ids(messages, length)), cut, schema)

@@ -12,6 +12,19 @@ from __future__ import annotations
 import numpy as np
 
 
+def _moves(group: list[int], prolonged: list[int]) -> list[tuple[int, list[int]]]:
+    """Suffixes whose prefix grows, by their old group and by how often it grows; most often first."""
+    if len(prolonged) < 2:
+        return [(group[i], [i]) for i in prolonged]
+    times: dict[int, int] = {}
+    for i in prolonged:
+        times[i] = times.get(i, 0) + 1
+    moved: dict[tuple[int, int], list[int]] = {}
+    for i, n in times.items():
+        moved.setdefault((n, group[i]), []).append(i)
+    return [(old, sorted(moved[n, old])) for n, old in sorted(moved, reverse=True)]
+
+
 def _grouped(symbols: np.ndarray) -> tuple[list[int], list[int], list[int]]:
     """Group of each suffix, previous smaller suffix of each, and the groups in ascending order."""
     kinds, first = np.unique(symbols, return_inverse=True)
@@ -24,29 +37,18 @@ def _grouped(symbols: np.ndarray) -> tuple[list[int], list[int], list[int]]:
     settled = bytearray(len(group))
     current = top = len(kinds) - 1
     while current >= 0:
-        copies: dict[int, int] = {}
-        own = members[current]
+        own = [i for i in members[current] if group[i] == current]
         for i in own:
-            if group[i] != current:
-                continue
             earlier = i - 1
             while earlier >= 0 and settled[earlier]:
                 earlier = before[earlier]
             if earlier >= 0 and group[earlier] == current:
                 earlier = before[earlier]
             before[i] = earlier
-            if earlier >= 0:
-                copies[earlier] = copies.get(earlier, 0) + 1
         for i in own:
-            if group[i] == current:
-                settled[i] = 1
-        moved: dict[tuple[int, int], list[int]] = {}
-        for i, times in copies.items():
-            moved.setdefault((times, group[i]), []).append(i)
-        for key in sorted(moved, reverse=True) if len(moved) > 1 else moved:
-            old, new = key[1], len(members)
-            rows = moved[key]
-            rows.sort()
+            settled[i] = 1
+        for old, rows in _moves(group, [before[i] for i in own if before[i] >= 0]):
+            new = len(members)
             members.append(rows)
             for i in rows:
                 group[i] = new

@@ -86,7 +86,7 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """64-bit hash of each span; equal bytes give equal hashes wherever they stand."""
     _, inverse = _power_tables(len(sums))
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
@@ -95,8 +95,10 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def hashed_words(texts: list[str], word_byte: np.ndarray) -> list[np.ndarray]:
