@@ -19,6 +19,7 @@ from sudsflow.operators.versions import latest_per_key
 from sudsflow.plans import gold, silver
 from sudsflow.plans import raw as rawjobs
 from sudsflow.plans.rules import REVIEW_LABEL
+from sudsflow.sources import landing
 from sudsflow.sources.pos import (
     is_identified_customer,
     parse_sale,
@@ -482,3 +483,35 @@ def daily_cash_flow_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_ticket_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_ticket_quantiles(_latest(spark, folder))
+
+
+# ------------------------------------------------------------------ receivable history
+
+
+def receivable_steps(records: DataFrame) -> DataFrame:
+    """Statuses that each receivable instalment went through, in the order of the exports.
+
+    ``records`` are parsed export lines. Neighbouring lines with the same status form one
+    step; a status that returns later opens a new one.
+    """
+    instalment = Window.partitionBy("stone_id", "no_da_parcela")
+    by_line = instalment.orderBy("file_name", "line_no")
+    opens = (F.row_number().over(by_line) == 1) | ~F.col("ultimo_status").eqNullSafe(F.lag("ultimo_status").over(by_line))
+    numbered = records.withColumn("_opens", opens.cast("int")).withColumn("step_no", F.sum("_opens").over(by_line).cast("int"))
+    start = F.min_by(F.struct("ultimo_status", "data_do_ultimo_status", "file_name"), F.struct("file_name", "line_no"))
+    steps = numbered.groupBy("stone_id", "no_da_parcela", "step_no").agg(start.alias("start"), F.max("file_name").alias("last_file"))
+    return steps.select(
+        "stone_id",
+        "no_da_parcela",
+        "step_no",
+        F.col("start.ultimo_status").alias("ultimo_status"),
+        F.lag("start.ultimo_status").over(instalment.orderBy("step_no")).alias("previous_status"),
+        parse_dmy_timestamp(F.col("start.data_do_ultimo_status")).alias("status_at"),
+        F.col("start.file_name").alias("first_file"),
+        "last_file",
+    )
+
+
+def receivable_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence of statuses per receivable instalment across the acquirer's exports."""
+    return receivable_steps(landing.receivable_records(read_table(spark, folder, LANDING_LINES)))

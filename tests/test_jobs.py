@@ -160,3 +160,24 @@ def test_forecast_total_is_near_the_actual_total(spark, small):
     recent = daily.where(F.datediff(F.lit(last), F.col("day")) < 182).agg(F.sum("value")).first()[0]
     total = forecasting.forecast(daily).agg(F.sum("forecast_gross")).first()[0]
     assert 0.8 < total / (recent / 182 * 28) < 1.3
+
+
+def test_receivable_steps(spark, small):
+    lines = [
+        ("1", "a.csv", 2, "Previsto", "01/02/2025 10:00:00"),
+        ("1", "b.csv", 2, "Previsto", "02/02/2025 10:00:00"),
+        ("1", "b.csv", 2, "Previsto", "02/02/2025 10:00:00"),
+        ("1", "b.csv", 9, "Pago", "03/02/2025"),
+        ("1", "c.csv", 2, "Previsto", None),
+        (None, "a.csv", 3, None, None),
+    ]
+    records = spark.createDataFrame(lines, "stone_id string, file_name string, line_no long, ultimo_status string, data_do_ultimo_status string")
+    steps = reports.receivable_steps(records.withColumn("no_da_parcela", F.lit("1")))
+    found = steps.withColumn("status_at", F.col("status_at").cast("string")).orderBy("stone_id", "step_no").collect()
+    assert [tuple(r) for r in found] == [
+        (None, "1", 1, None, None, None, "a.csv", "a.csv"),
+        ("1", "1", 1, "Previsto", None, "2025-02-01 10:00:00", "a.csv", "b.csv"),
+        ("1", "1", 2, "Pago", "Previsto", None, "b.csv", "b.csv"),
+        ("1", "1", 3, "Previsto", "Pago", None, "c.csv", "c.csv"),
+    ]
+    assert reports.receivable_status_transitions(spark, small).where("previous_status <=> ultimo_status and step_no > 1").isEmpty()
