@@ -24,7 +24,9 @@ from sudsflow.llm.fmindex import FmIndex
 from sudsflow.llm.textbytes import ALPHANUMERIC, LOWER, hashed_words, prefix_hashes, slices, span_hashes, text_buffer, word_spans
 
 #: Words of one index; with this many, an index takes some tens of MB.
-INDEX_WORDS = 1_000_000
+INDEX_WORDS = 200_000
+#: Text searched at once; a task's memory follows from it and not from the size of Arrow batches.
+PIECE_BYTES = 4 << 20
 #: Benchmark text sent to the tasks at once; longer benchmarks take one pass for each such block.
 BLOCK_BYTES = 16 << 20
 
@@ -93,6 +95,14 @@ def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + low[owner], owner
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``PIECE_BYTES`` of text in column ``at``."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column(at))
+        for first, last in slices(offsets, PIECE_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def find_hits(column: pa.Array, phrases: Phrases) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
     """Words per text, and hits of each index as (text, first byte, end byte, phrase) arrays of words."""
     data, offsets = text_buffer(column)
@@ -192,7 +202,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, doc_id: str = "do
         shared = spark.sparkContext.broadcast(build_phrases(block, window))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _pieces(batches, 1):
                 n_words, found = find_hits(batch.column(1), shared.value)
                 hits = np.concatenate([h for h, _ in found]) if found else np.zeros((0, 3), np.int64)
                 pairs = np.concatenate([p for _, p in found]) if found else np.zeros((0, 2), np.int64)
@@ -225,7 +235,7 @@ def cut_benchmark_text(documents: DataFrame, benchmark: DataFrame, item_id: str
         shared = spark.sparkContext.broadcast(build_phrases(block, window))
 
         def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _pieces(batches, at):
                 _, found = find_hits(batch.column(at), shared.value)
                 hits = np.concatenate([h for h, _ in found]) if found else np.zeros((0, 3), np.int64)
                 if not len(hits):
