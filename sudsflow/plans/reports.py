@@ -74,6 +74,42 @@ def machine_daily_cycles(cycles: DataFrame) -> DataFrame:
     )
 
 
+def store_machine_utilisation(cycles: DataFrame, machines: DataFrame) -> DataFrame:
+    """Cycles of each machine per hour of day, relative to an even share among its store's machines.
+
+    A cycle belongs to the machine that ever carried its name and service in its store (the
+    smallest id, should several fit). Machines that stand idle in an hour in which their store
+    is busy are listed with 0; cycles of no known machine count for the store only.
+    """
+    store = F.col("idlavanderia").cast("bigint").alias("idlavanderia")
+    labels = ["idlavanderia", "name", "service"]
+    hourly = (
+        _successful(cycles)
+        .where(F.col("data").isNotNull())
+        .groupBy(store, F.lower(F.trim("maquina")).alias("name"), F.lower(F.trim("tiposervico")).alias("service"), F.hour("data").alias("hour"))
+        .agg(F.count("*").alias("n"))
+    )
+    known = machines.where(F.col("idlavanderia").isNotNull() & F.col("id").isNotNull())
+    by_label = known.groupBy(store, F.lower(F.trim("nome")).alias("name"), F.lower(F.trim("tipo")).alias("service")).agg(
+        F.min("id").alias("cd_maquina")
+    )
+    own = hourly.join(by_label, labels).groupBy("idlavanderia", "cd_maquina", "hour").agg(F.sum("n").alias("cycles"))
+    fleet = known.select(store, F.col("id").alias("cd_maquina")).distinct()
+    sizes = fleet.groupBy("idlavanderia").agg(F.count("*").alias("store_machines"))
+    busy = hourly.groupBy("idlavanderia", "hour").agg(F.sum("n").alias("store_cycles")).join(sizes, "idlavanderia")
+    listed = fleet.join(busy, "idlavanderia").join(own, ["idlavanderia", "cd_maquina", "hour"], "left")
+    used = F.coalesce("cycles", F.lit(0))
+    return listed.select(
+        "idlavanderia",
+        "cd_maquina",
+        "hour",
+        used.alias("cycles"),
+        "store_machines",
+        "store_cycles",
+        (used * F.col("store_machines") / F.col("store_cycles")).alias("relative_load"),
+    )
+
+
 def payment_mix_by_store(latest_sales: DataFrame) -> DataFrame:
     brand = F.upper(F.trim("bandeiracartao"))
     mix = (
@@ -409,6 +445,10 @@ def machine_daily_cycles_query(spark: SparkSession, folder: str) -> DataFrame:
     return machine_daily_cycles(silver.silver_cycles(spark, folder))
 
 
+def store_machine_utilisation_query(spark: SparkSession, folder: str) -> DataFrame:
+    return store_machine_utilisation(silver.silver_cycles(spark, folder), silver.silver_machines(spark, folder))
+
+
 def payment_mix_by_store_query(spark: SparkSession, folder: str) -> DataFrame:
     return payment_mix_by_store(_latest(spark, folder))
 
