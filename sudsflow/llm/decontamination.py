@@ -3,7 +3,8 @@
 Words are runs of letters, digits and characters beyond ASCII, lower-cased. A phrase
 is a window of ten consecutive words of an item; an item with fewer words is one
 phrase. Each task indexes its share of the corpus with an FM-index and searches all
-phrases in it, so the corpus is read once and never shuffled.
+phrases in it. The corpus is read once and never shuffled, unless the benchmark is too
+large to be sent at once: then each block of it is searched in all original texts.
 
 Defined cases: NULL and wordless texts have no hits; NULL or wordless items have no
 phrases; an item without an id still marks words but is not listed; repeated rows are
@@ -12,22 +13,25 @@ each reported; other columns of the tables are ignored.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sudsflow.llm.fmindex import FmIndex
+from sudsflow.llm.numbering import numbered_rows
 from sudsflow.llm.textbytes import ALPHANUMERIC, LOWER, hashed_words, prefix_hashes, slices, span_hashes, text_buffer, word_spans
 
 #: Words of one index; with this many, an index takes some tens of MB.
 INDEX_WORDS = 200_000
 #: Text searched at once; a task's memory follows from it and not from the size of Arrow batches.
 PIECE_BYTES = 4 << 20
-#: Benchmark text sent to the tasks at once; longer benchmarks take one pass for each such block.
+#: Benchmark text sent to the tasks at once; longer benchmarks take one search for each such block.
 BLOCK_BYTES = 16 << 20
 
 
@@ -179,78 +183,117 @@ def _items_by_text(pairs: np.ndarray, phrases: Phrases, n: int) -> list[list[str
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The items in runs of about ``BLOCK_BYTES``; one empty run if there are none."""
     block, size = [], 0
     for row in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        block.append((row[0], row[1]))
-        size += len(row[1] or "")
         if size >= BLOCK_BYTES:
             yield block
             block, size = [], 0
+        block.append((row[0], row[1]))
+        size += len(row[1] or "")
     yield block
 
 
+def _all_phrases(spark: SparkSession, benchmark: DataFrame, item_id: str, text: str, window: int) -> list[Broadcast]:
+    return [spark.sparkContext.broadcast(build_phrases(block, window)) for block in _blocks(benchmark, item_id, text)]
+
+
+def _all_hits(found: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    return np.concatenate([h for h, _ in found]) if found else np.zeros((0, 3), np.int64)
+
+
+def _block_hits(rows: DataFrame, key: str, text: str, shared: Broadcast) -> DataFrame:
+    """``key``, ``n_words``, ``hit_words`` (first bytes of words inside a phrase) and ``items`` of each row."""
+    key_type = rows.schema[key].dataType.simpleString()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches, 1):
+            n_words, found = find_hits(batch.column(1), shared.value)
+            hits = _all_hits(found)
+            pairs = np.concatenate([p for _, p in found]) if found else np.zeros((0, 2), np.int64)
+            hit_words = [x[:, 1] for x in np.split(hits, np.searchsorted(hits[:, 0], np.arange(1, len(n_words))))] if len(n_words) else []
+            base = text_buffer(batch.column(1))[1]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(n_words), pa.array([w - b for w, b in zip(hit_words, base)], pa.list_(pa.int64())), pa.array(_items_by_text(pairs, shared.value, len(n_words)), pa.list_(pa.string()))],
+                ["key", "n_words", "hit_words", "items"],
+            )
+
+    return rows.select(key, text).mapInArrow(scan, f"key {key_type}, n_words long, hit_words array<long>, items array<string>")
+
+
+def _united_hits(rows: DataFrame, key: str, text: str, phrases: list[Broadcast]) -> DataFrame:
+    """Hits of all blocks for each row, whose ``key`` must be unique; every block sees the whole text."""
+    found = functools.reduce(DataFrame.unionByName, [_block_hits(rows, key, text, shared) for shared in phrases])
+    united = found.groupBy("key").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit_words")).alias("hit_words"), F.flatten(F.collect_list("items")).alias("items"))
+    return united.withColumn("hit_words", F.array_sort(F.array_distinct("hit_words")))
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase) and ``items`` found.
 
-    A benchmark larger than one block is searched block by block; a document's results
-    are then joined by its id, which must be unique in that case.
+    A benchmark larger than one block is searched block by block, and the hits of each
+    row are united.
     """
-    spark = documents.sparkSession
-    id_type = documents.schema[doc_id].dataType.simpleString()
-    results = []
-    for block in _blocks(benchmark, item_id, text):
-        shared = spark.sparkContext.broadcast(build_phrases(block, window))
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in _pieces(batches, 1):
-                n_words, found = find_hits(batch.column(1), shared.value)
-                hits = np.concatenate([h for h, _ in found]) if found else np.zeros((0, 3), np.int64)
-                pairs = np.concatenate([p for _, p in found]) if found else np.zeros((0, 2), np.int64)
-                hit_words = [x[:, 1] for x in np.split(hits, np.searchsorted(hits[:, 0], np.arange(1, len(n_words))))] if len(n_words) else []
-                base = text_buffer(batch.column(1))[1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n_words), pa.array([w - b for w, b in zip(hit_words, base)], pa.list_(pa.int64())), pa.array(_items_by_text(pairs, shared.value, len(n_words)), pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "hit_words", "items"],
-                )
-
-        results.append(documents.select(doc_id, text).mapInArrow(scan, f"doc_id {id_type}, n_words long, hit_words array<long>, items array<string>"))
-    if len(results) == 1:
-        return results[0].select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.array_distinct("items").alias("items"))
-    union = results[0]
-    for more in results[1:]:
-        union = union.unionByName(more)
-    joined = union.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit_words")).alias("hit_words"), F.flatten(F.collect_list("items")).alias("items"))
-    return joined.select("doc_id", "n_words", F.size(F.array_distinct("hit_words")).cast("long").alias("n_hit"), F.array_distinct("items").alias("items"))
+    phrases = _all_phrases(documents.sparkSession, benchmark, item_id, text, window)
+    if len(phrases) == 1:
+        hits = _block_hits(documents, doc_id, text, phrases[0]).withColumnRenamed("key", "doc_id")
+    else:
+        rows = numbered_rows(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "key")
+        hits = rows.select("key", "doc_id").join(_united_hits(rows, "key", "text", phrases), "key")
+    return hits.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.array_distinct("items").alias("items"))
+
+
+def _without_hits(column: pa.Array, hits: np.ndarray) -> pa.Array:
+    """The texts without the hit words, given as sorted (text, first byte, end byte), and what joins them."""
+    data, offsets = text_buffer(column)
+    keep: dict[int, list[bytes]] = {}
+    done = offsets.copy()
+    for doc, start, end in _merged_spans(hits, data):
+        keep.setdefault(doc, []).append(data[done[doc] : start].tobytes())
+        done[doc] = end
+    texts = column.to_pylist()
+    for doc, parts in keep.items():
+        texts[doc] = b"".join([*parts, data[done[doc] : offsets[doc + 1]].tobytes()]).decode()
+    return pa.array(texts, column.type)
+
+
+def _located(column: pa.Array, hit_words: pa.Array) -> np.ndarray:
+    """Hit words as (text, first byte, end byte), from their first bytes in each text."""
+    data, offsets = text_buffer(column)
+    starts = [np.array(words or [], np.int64) for words in hit_words.to_pylist()]
+    text_of = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
+    first = np.concatenate([*starts, np.empty(0, np.int64)]) + offsets[text_of]
+    gaps = np.append(np.flatnonzero(~ALPHANUMERIC[data]), len(data))
+    return np.column_stack([text_of, first, np.minimum(gaps[np.searchsorted(gaps, first)], offsets[text_of + 1])])
 
 
 def cut_benchmark_text(documents: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10) -> DataFrame:
     """The documents without the passages that benchmark phrases cover; all columns stay.
 
     Texts without hits are unchanged. A text that consists of hits only becomes empty.
+    All phrases are searched in the original texts, which are then cut once.
     """
-    spark = documents.sparkSession
-    result = documents
+    phrases = _all_phrases(documents.sparkSession, benchmark, item_id, text, window)
     at = documents.columns.index(text)
-    for block in _blocks(benchmark, item_id, text):
-        shared = spark.sparkContext.broadcast(build_phrases(block, window))
+    if len(phrases) == 1:
+        shared = phrases[0]
 
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _pieces(batches, at):
-                _, found = find_hits(batch.column(at), shared.value)
-                hits = np.concatenate([h for h, _ in found]) if found else np.zeros((0, 3), np.int64)
-                if not len(hits):
-                    yield batch
-                    continue
-                data, offsets = text_buffer(batch.column(at))
-                keep: dict[int, list[bytes]] = {}
-                done = offsets.copy()
-                for doc, start, end in _merged_spans(hits, data):
-                    keep.setdefault(doc, []).append(data[done[doc] : start].tobytes())
-                    done[doc] = end
-                texts = batch.column(at).to_pylist()
-                for doc, parts in keep.items():
-                    texts[doc] = b"".join([*parts, data[done[doc] : offsets[doc + 1]].tobytes()]).decode()
-                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-
-        result = result.mapInArrow(cut, documents.schema)
-    return result
+                hits = _all_hits(find_hits(batch.column(at), shared.value)[1])
+                yield batch.set_column(at, batch.schema.field(at), _without_hits(batch.column(at), hits)) if len(hits) else batch
+
+        return documents.mapInArrow(search_and_cut, documents.schema)
+
+    rows = numbered_rows(documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("document")), "key")
+    texts = rows.select("key", F.col("document").getField(text).alias("text"))
+    hits = _united_hits(texts, "key", "text", phrases).where(F.size("hit_words") > 0).select("key", "hit_words")
+    last = len(documents.columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches, at):
+            hits = _located(batch.column(at), batch.column(last))
+            batch = batch.select(range(last))
+            yield batch.set_column(at, batch.schema.field(at), _without_hits(batch.column(at), hits)) if len(hits) else batch
+
+    return rows.join(hits, "key", "left").select("document.*", "hit_words").mapInArrow(cut, documents.schema)

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sudsflow.llm import repeats, shards
+from sudsflow.llm import decontamination, repeats, shards
 from sudsflow.llm.decontamination import benchmark_hits, cut_benchmark_text
 from sudsflow.llm.fuzzy_hash import edit_distance, fingerprint, likeness
 from sudsflow.llm.language_id import language_profiles, predicted_language
@@ -83,6 +83,24 @@ def test_benchmark_hits_match_a_scan_of_all_windows(spark, documents):
     assert benchmark_hits(cut, long_items).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_blocks_find_what_one_block_finds(spark, documents, monkeypatch):
+    """Items of different blocks overlap in the texts; ids repeat or are NULL."""
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words), "a", "b", "c", 1) for i in (500, 500, None, None)]
+    frame = documents.unionByName(spark.createDataFrame(rows, ODD))
+    items = [(i, " ".join(words[5 * i : 5 * i + 10])) for i in range(4)] + [(9, " ".join([*words[:5], *words[25:30]]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+
+    def results():
+        hits = [(r.doc_id, r.n_words, r.n_hit, sorted(r["items"])) for r in benchmark_hits(frame, benchmark).collect()]
+        return sorted(hits, key=str), rows_by_id(cut_benchmark_text(frame, benchmark), *frame.columns)
+
+    whole = results()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    assert results() == whole
+    assert sum(text == " " + " ".join(words[25:]) for _, text, *_ in whole[1]) == 4
+
+
 def test_token_counts_match_greedy_splitting(spark, documents):
     pieces = ["▁", "▁ri", "▁river", "v", "ver", "er", "s", "st", "sto", "tone", "▁st", "o", "n", "e", "r", "i", "t", "▁of", "é", "la", "lamp", "▁l"]
 
