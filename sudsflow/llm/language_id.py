@@ -20,6 +20,8 @@ DIMENSIONS = 1024
 #: Letters are dealt to this many symbols; 0 stands for everything between words.
 SYMBOLS = 64
 UNDETERMINED = "und"
+#: Labelled texts from which the least scores are taken.
+CALIBRATION_TEXTS = 10_000
 
 _ASCII = np.zeros(128, np.int64)
 _ASCII[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -116,3 +118,27 @@ def predicted_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return predict(text)
+
+
+def least_scores(documents: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", lang: str = "lang") -> list[float]:
+    """Least score that a text in a known language reaches, by the number of binary digits of its length.
+
+    It is a third of the score that 99 of 100 labelled texts of that length exceed, among those
+    whose language is recognised, so that odd but readable texts stay. Most letters at random
+    are below it, except at the shortest lengths, where scores say little. Lengths without labelled texts take the
+    value of the next shorter one. About ``CALIBRATION_TEXTS`` texts are scored.
+    """
+    labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    chosen = labelled.sample(min(1.0, CALIBRATION_TEXTS / max(1, labelled.count())), seed=1)
+    scored = chosen.select("lang", length_digits(F.col("text")).alias("digits"), predicted_language(F.col("text"), profiles).alias("found"))
+    rows = scored.where("found.lang = lang").groupBy("digits").agg(F.percentile_approx("found.score", 0.01, 10_000).alias("low")).collect()
+    thirds = {r["digits"]: r["low"] / 3 for r in rows}
+    least = [0.0]
+    for digits in range(1, 33):
+        least.append(thirds.get(digits, least[-1]))
+    return least
+
+
+def length_digits(text: Column) -> Column:
+    """Binary digits of a text's length in characters; 0 for an empty text."""
+    return F.ceil(F.log2(F.length(text) + F.lit(1.0))).cast("int")
