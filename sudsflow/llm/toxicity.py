@@ -1,12 +1,12 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
-
-Both models count expressions, which are words and pairs of words, by the number of
-different words they follow, so copies of a text add nothing. An absolute discount
-takes from each class's count what chance could explain and gives it to the count that
-both classes share. A rare expression therefore has the same probability in both
-models, and a pair without a difference of its own backs off to its last word. A text's
-log-likelihood ratio, normalised by its length, becomes a probability by a logistic
-curve that is fitted on labelled texts which the models have not seen.
+"""Toxicity scores from the words and pairs of words that toxic and ordinary texts use unequally often.
+
+Words and pairs are counted by the number of different words they follow, as in
+Kneser-Ney smoothing, so copies of a text add nothing. There is no full language model:
+a discount takes from each class's count what chance could explain, and only expressions
+whose counts still differ have a log ratio. A pair without one takes that of its last
+word; a rare expression says nothing. The sum of a text's log ratios, normalised by its
+length, becomes a probability by a logistic curve that is fitted on labelled texts which
+the ratios were not taken from.
 """
 
 from __future__ import annotations
@@ -63,9 +63,9 @@ class _Lookup:
 
 @dataclass
 class ToxicityModel:
-    """Log ratio of both classes' probabilities for words and pairs, and the curve's coefficients.
+    """Log ratio of both classes' discounted counts for words and pairs, and the curve's coefficients.
 
-    Expressions that have the same probability in both classes are not stored.
+    Expressions whose counts do not differ beyond chance are not stored.
     """
 
     words: np.ndarray
@@ -139,8 +139,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     """Learn from at most ``max_per_class`` labelled documents of each class.
 
     Both classes give equally many, so that a word unknown to both speaks for neither:
-    the documents first in the order of their hashed ids. Two thirds train
-    the language models, the others the curve. Labels other than 0 and 1 are ignored.
+    the documents first in the order of their hashed ids. Two thirds give
+    the log ratios, the others the curve. Labels other than 0 and 1 are ignored.
     Where a class has no documents, the result is the share of toxic labels.
     """
     known = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(doc_id).alias("_id")).agg(F.max(toxic).cast("int").alias("toxic")).where("_id is not null")
