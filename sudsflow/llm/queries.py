@@ -9,15 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sudsflow.llm.centroids import cluster_vectors
 from sudsflow.llm.decontamination import benchmark_hits
 from sudsflow.llm.language_id import language_profiles, predicted_language
 from sudsflow.llm.language_model import score_texts
 from sudsflow.llm.mixing import mix
 from sudsflow.llm.neighbours import compare_with_next
+from sudsflow.llm.periodic_runs import periodic_runs
 from sudsflow.llm.repeats import repeat_report
 from sudsflow.llm.simhash import near_duplicate_groups
 from sudsflow.llm.token_counts import count_tokens
 from sudsflow.llm.toxicity import fit_toxicity, toxicity_score
+from sudsflow.llm.url_trust import ALLOW, BLOCK, judged_urls
+
+#: Rules for urls: a verdict, and the host and path that it is for.
+URL_RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +101,37 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document, from a model of six sevenths of them."""
     return score_texts(table(spark, data_dir, "documents"), fold("doc_id", 7, 2))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules for its url or else by the links between hosts."""
+    return judged_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector, with the inertia of the cluster and of all."""
+    assigned, centroids = cluster_vectors(table(spark, data_dir, "embeddings"), dimensions=64, clusters=40, rounds=5, seed=2)
+    texts = [(number, ",".join(map(str, centroid))) for number, centroid in enumerate(centroids)]
+    named = spark.createDataFrame(texts, "cluster int, centroid string").select("cluster", F.sha2("centroid", 256).alias("centroid_sha256"))
+    exact = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia"))
+    total = exact.agg(F.sum("inertia").try_cast("long").alias("inertia"))
+    clusters = exact.select("cluster", F.col("inertia").try_cast("long").alias("cluster_inertia")).join(named, "cluster").crossJoin(total)
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest run, and hashes of all runs and of the text without repetitions."""
+    found = periodic_runs(documents)
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    by_length = F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"], run.alias("run")))
+    rows = found.withColumn("longest", F.array_max(by_length)["run"])
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
