@@ -7,7 +7,9 @@ other, so texts of similar length have at least one block size in common.
 
 Defined cases: NULL and empty texts have the fingerprint ``3::``; two equal
 fingerprints are alike to degree 1; fingerprints without a common block size, or
-without a common run of seven pieces in longer signatures, to degree 0.
+without a common run of seven pieces in longer signatures, to degree 0. A signature has 64
+characters at most; in texts that repeat themselves so often that they are cut more often, the last
+one covers the rest.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(sums: np.ndarray, cuts: np.ndarray) -> str:
-    ends = np.unique(np.append(cuts + 1, len(sums) - 1))
+    ends = np.unique(np.append(cuts[: SIGNATURE_LENGTH - 1] + 1, len(sums) - 1))
     pieces = span_hashes(sums, np.append(0, ends[:-1]), ends)
     return ALPHABET[(pieces >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 

@@ -16,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sudsflow.llm.memory import give_back_memory
+
 DIMENSIONS = 1024
 #: Letters are dealt to this many symbols; 0 stands for everything between words.
 SYMBOLS = 64
 UNDETERMINED = "und"
+#: Trigram vectors that a task keeps, 4 KB each; others are made each time.
+KEPT_VECTORS = 8192
 #: Labelled texts from which the least scores are taken.
 CALIBRATION_TEXTS = 10_000
 
@@ -47,25 +51,32 @@ def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TrigramVectors:
-    """Vectors of the trigrams met so far."""
+    """Vectors of trigrams, of which the first ``kept`` that are met stay in memory."""
 
-    def __init__(self, dimensions: int = DIMENSIONS, seed: int = 4):
+    def __init__(self, dimensions: int = DIMENSIONS, seed: int = 4, kept: int = KEPT_VECTORS):
         letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, dimensions))
         self.places = [np.roll(letters, place, axis=1) for place in (2, 1, 0)]
         self.slot = np.full(SYMBOLS**3, -1)
-        self.known, self.rows = 0, np.empty((1024, dimensions), np.float32)
+        self.known, self.rows = 0, np.empty((kept, dimensions), np.float32)
+
+    def bound(self, codes: np.ndarray) -> np.ndarray:
+        """Products of the letters' vectors."""
+        first, second, third = self.places
+        return first[codes // SYMBOLS**2] * second[codes // SYMBOLS % SYMBOLS] * third[codes % SYMBOLS]
 
     def bundle(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Sum of the trigrams' vectors, each as often as it occurs."""
-        new = codes[self.slot[codes] < 0]
+        new = codes[self.slot[codes] < 0][: len(self.rows) - self.known]
         if len(new):
-            while self.known + len(new) > len(self.rows):
-                self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-            first, second, third = self.places
-            self.rows[self.known : self.known + len(new)] = first[new // SYMBOLS**2] * second[new // SYMBOLS % SYMBOLS] * third[new % SYMBOLS]
+            self.rows[self.known : self.known + len(new)] = self.bound(new)
             self.slot[new] = np.arange(self.known, self.known + len(new))
             self.known += len(new)
-        return counts.astype(np.float32) @ self.rows[self.slot[codes]]
+        kept = self.slot[codes] >= 0
+        total = counts[kept].astype(np.float32) @ self.rows[self.slot[codes[kept]]]
+        others, times = codes[~kept], counts[~kept].astype(np.float32)
+        for start in range(0, len(others), 1024):
+            total += times[start : start + 1024] @ self.bound(others[start : start + 1024]).astype(np.float32)
+        return total
 
 
 def language_profiles(documents: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
@@ -116,6 +127,7 @@ def predicted_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
                 best = int(cosines.argmax())
                 found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
             yield pd.DataFrame(found, columns=["lang", "score"])
+        give_back_memory()
 
     return predict(text)
 
@@ -129,7 +141,9 @@ def least_scores(documents: DataFrame, profiles: dict[str, np.ndarray], text: st
     value of the next shorter one. About ``CALIBRATION_TEXTS`` texts are scored.
     """
     labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    chosen = labelled.sample(min(1.0, CALIBRATION_TEXTS / max(1, labelled.count())), seed=1)
+    share = min(1.0, CALIBRATION_TEXTS / max(1, labelled.count()))
+    # by the hash of the text, so that the choice does not depend on how rows are partitioned
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     scored = chosen.select("lang", length_digits(F.col("text")).alias("digits"), predicted_language(F.col("text"), profiles).alias("found"))
     rows = scored.where("found.lang = lang").groupBy("digits").agg(F.percentile_approx("found.score", 0.01, 10_000).alias("low")).collect()
     thirds = {r["digits"]: r["low"] / 3 for r in rows}

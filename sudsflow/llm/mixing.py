@@ -69,6 +69,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: float, weights: di
     return _joined(leaves, budgets, levels)
 
 
+def token_count(text: str) -> Column:
+    """Number of stretches without white space in a text column; 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+
+
 def mix(documents: DataFrame, levels: dict[str, Column], tokens: Column, key: str = "doc_id", weights: dict[str, dict[str, float]] | None = None, share: float = 1.0, max_epochs: int = 4, seed: int = 0) -> DataFrame:
     """The selected documents with all their columns and ``epochs``, how often each is used.
 

@@ -13,7 +13,7 @@ from sudsflow.llm.centroids import cluster_vectors
 from sudsflow.llm.decontamination import benchmark_hits
 from sudsflow.llm.language_id import language_profiles, predicted_language
 from sudsflow.llm.language_model import score_texts
-from sudsflow.llm.mixing import mix
+from sudsflow.llm.mixing import mix, token_count
 from sudsflow.llm.neighbours import compare_with_next
 from sudsflow.llm.periodic_runs import periodic_runs
 from sudsflow.llm.repeats import repeat_report
@@ -21,6 +21,7 @@ from sudsflow.llm.simhash import near_duplicate_groups
 from sudsflow.llm.token_counts import count_tokens
 from sudsflow.llm.toxicity import fit_toxicity, toxicity_score
 from sudsflow.llm.url_trust import ALLOW, BLOCK, judged_urls
+from sudsflow.session import new_work_dir
 
 #: Rules for urls: a verdict, and the host and path that it is for.
 URL_RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
@@ -88,7 +89,9 @@ def source_domain() -> Column:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents chosen so that languages share the tokens equally, and sources within each."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "lang", "source", F.size(F.split(F.trim("text"), "\\s+")).alias("n_tokens"))
+    path = f"{new_work_dir(spark, 'mix')}/counts"
+    table(spark, data_dir, "documents").select("doc_id", "lang", "source", token_count("text").alias("n_tokens")).write.parquet(path)
+    documents = spark.read.parquet(path)
     levels = {"domain": source_domain(), "lang": F.col("lang"), "source": F.col("source")}
     return mix(documents, levels, F.col("n_tokens"), share=0.5, max_epochs=4, seed=10)
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sudsflow.llm.memory import give_back_memory
+
 #: Text of one shard, which one task holds in memory.
 SHARD_BYTES = 8 << 20
 
@@ -83,6 +85,7 @@ def answered(messages: DataFrame, answer: Callable[[list[Message]], list[Message
 
     def reply(table: pa.Table) -> pa.Table:
         replies = answer([unpacked(m.as_py()) for m in table["message"]])
+        give_back_memory()
         return pa.table({"shard": table["shard"], "bucket": table["bucket"], "reply": pa.array(list(map(packed, replies)), pa.binary())})
 
     return messages.groupBy("bucket").applyInArrow(reply, "shard int, bucket int, reply binary")
@@ -90,13 +93,21 @@ def answered(messages: DataFrame, answer: Callable[[list[Message]], list[Message
 
 def ask(shards: DataFrame, question: Callable[[pa.Table], dict[int, Message]], answer: Callable[[list[Message]], list[Message]]) -> DataFrame:
     """Replies to the messages that ``question`` makes of each shard."""
-    return answered(shards.groupBy("shard").applyInArrow(lambda table: outgoing(table, question(table)), MESSAGES), answer)
+
+    def send(table: pa.Table) -> pa.Table:
+        messages = outgoing(table, question(table))
+        give_back_memory()
+        return messages
+
+    return answered(shards.groupBy("shard").applyInArrow(send, MESSAGES), answer)
 
 
 def with_replies(shards: DataFrame, replies: DataFrame, use: Callable[[pa.Table, dict[int, Message]], pa.Table], schema: str) -> DataFrame:
     """Hand each shard its documents together with the replies that it got, by bucket."""
 
     def join(table: pa.Table, answered: pa.Table) -> pa.Table:
-        return use(table, {b.as_py(): unpacked(r.as_py()) for b, r in zip(answered["bucket"], answered["reply"])})
+        result = use(table, {b.as_py(): unpacked(r.as_py()) for b, r in zip(answered["bucket"], answered["reply"])})
+        give_back_memory()
+        return result
 
     return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(join, schema)

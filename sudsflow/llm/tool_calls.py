@@ -8,6 +8,7 @@ uses none, else one more than the greatest step among the calls it uses.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,8 +54,9 @@ def schema_fault(value: object, schema: dict, at: str = "arguments") -> str | No
 
 
 def canonical_json(value: object) -> str:
-    """JSON with sorted keys and no white space."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no white space; halves of surrogate pairs, which no text can hold, stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def _checked(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from sudsflow.llm import decontamination, repeats, shards
 from sudsflow.llm.decontamination import benchmark_hits, cut_benchmark_text
 from sudsflow.llm.fuzzy_hash import edit_distance, fingerprint, likeness
-from sudsflow.llm.language_id import language_profiles, predicted_language
+from sudsflow.llm.language_id import TrigramVectors, language_profiles, predicted_language, trigram_counts
 from sudsflow.llm.language_model import score_texts
-from sudsflow.llm.mixing import mix
+from sudsflow.llm.mixing import mix, token_count
 from sudsflow.llm.neighbours import compare_with_next
 from sudsflow.llm.simhash import golay_decoder, near_duplicate_groups
 from sudsflow.llm.suffix_groups import suffix_array
 from sudsflow.llm.token_counts import PieceCounter, count_tokens
-from sudsflow.llm.tool_calls import link_tool_calls, schema_fault
+from sudsflow.llm.tool_calls import canonical_json, link_tool_calls, schema_fault
 from sudsflow.llm.toxicity import fit_toxicity, toxicity_score
 
 RANDOM = random.Random(7)
@@ -273,3 +273,33 @@ def test_empty_tables(spark, documents):
     assert near_duplicate_groups(none).count() == repeats.repeat_report(none).count() == compare_with_next(none).count() == 0
     assert benchmark_hits(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert score_texts(none, F.lit(False)).count() == 0
+
+
+def test_few_kept_vectors_change_no_prediction():
+    """The texts mix letters of several made-up scripts."""
+    texts = ["".join(chr(RANDOM.choice([97, 1072, 0x4E00, 945]) + RANDOM.randrange(24)) for _ in range(300)) for _ in range(20)]
+    many, few = TrigramVectors(), TrigramVectors(kept=10)
+    for text in texts:
+        counted = trigram_counts(text)
+        assert (many.bundle(*counted) == few.bundle(*counted)).all()
+
+
+def test_signatures_of_repetitive_texts_are_bounded():
+    """Made-up markup that is cut at every tag."""
+    cells = b"<td></td>" * 20_000
+    assert max(map(len, fingerprint(cells).split(":"))) <= 64
+    assert likeness(fingerprint(cells), fingerprint(cells + b"<td>")) > 0.5
+
+
+def test_halves_of_surrogate_pairs_stay_escaped():
+    """The argument is made up: valid JSON that names half a character."""
+    text = canonical_json(json.loads('{"b":"\\ud800 \\u00e9","a":"\\ud83d\\ude00"}'))
+    assert text == '{"a":"\U0001f600","b":"\\ud800 é"}' and json.loads(text)["b"] == "\ud800 é"
+    text.encode()
+
+
+def test_texts_without_tokens_are_not_selected(spark):
+    rows = [(1, ""), (2, "\n"), (3, None), (4, "a b\n"), (5, " c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", token_count("text"))
+    assert sorted((r.doc_id, r.n) for r in frame.collect()) == [(1, 0), (2, 0), (3, 0), (4, 2), (5, 1)]
+    assert {r.doc_id for r in mix(frame, {"all": F.lit(1)}, token_count("text")).collect()} == {4, 5}
