@@ -39,6 +39,24 @@ def header_names(header: Column) -> Column:
     return unique_names(named)
 
 
+def _marked_rows(grid: DataFrame, file_col: str, row_col: str, cells_col: str, min_filled: int) -> DataFrame:
+    """All rows with ``_filled``, ``_header_row`` and ``_footer_row``, the first blank row below the header."""
+    g = without_copies(grid.select(file_col, row_col, cells_col), file_col, row_col)
+    g = g.withColumn("_filled", _non_blank_count(F.col(cells_col)))
+    ordered = Window.partitionBy(file_col).orderBy(row_col)
+    whole = Window.partitionBy(file_col)
+    g = g.withColumn("_next_filled", F.lead("_filled").over(ordered))
+    start = (F.col("_filled") >= min_filled) & (F.col("_next_filled") >= min_filled)
+    g = g.withColumn(
+        "_header_row",
+        F.coalesce(F.min(F.when(start, F.col(row_col))).over(whole), F.min(row_col).over(whole)),
+    )
+    after = F.col(row_col) > F.col("_header_row")
+    return g.withColumn("_footer_row", F.min(F.when(after & (F.col("_filled") == 0), F.col(row_col))).over(whole)).withColumn(
+        "_header", F.first(F.when(F.col(row_col) == F.col("_header_row"), F.col(cells_col)), ignorenulls=True).over(whole)
+    )
+
+
 def locate_table(
     grid: DataFrame,
     file_col: str = "file_name",
@@ -53,31 +71,24 @@ def locate_table(
     names computed once on the header row, when ``with_names``) for the rows
     between the header and the footer.
     """
-    g = without_copies(grid.select(file_col, row_col, cells_col), file_col, row_col)
-    g = g.withColumn("_filled", _non_blank_count(F.col(cells_col)))
-    ordered = Window.partitionBy(file_col).orderBy(row_col)
-    whole = Window.partitionBy(file_col)
-    g = g.withColumn("_next_filled", F.lead("_filled").over(ordered))
-    start = (F.col("_filled") >= min_filled) & (F.col("_next_filled") >= min_filled)
-    g = g.withColumn(
-        "_header_row",
-        F.coalesce(F.min(F.when(start, F.col(row_col))).over(whole), F.min(row_col).over(whole)),
-    )
-    after = F.col(row_col) > F.col("_header_row")
-    g = g.withColumn(
-        "_footer_row", F.min(F.when(after & (F.col("_filled") == 0), F.col(row_col))).over(whole)
-    ).withColumn(
-        "_header", F.first(F.when(F.col(row_col) == F.col("_header_row"), F.col(cells_col)), ignorenulls=True).over(whole)
-    )
+    g = _marked_rows(grid, file_col, row_col, cells_col, min_filled)
     extra = []
     if with_names:
         on_header = F.when(F.col(row_col) == F.col("_header_row"), header_names(F.col(cells_col)))
-        g = g.withColumn("_names", F.first(on_header, ignorenulls=True).over(whole))
+        g = g.withColumn("_names", F.first(on_header, ignorenulls=True).over(Window.partitionBy(file_col)))
         extra = [F.col("_names")]
-    data = g.where(after & (F.col("_footer_row").isNull() | (F.col(row_col) < F.col("_footer_row"))))
+    data = g.where((F.col(row_col) > F.col("_header_row")) & (F.col("_footer_row").isNull() | (F.col(row_col) < F.col("_footer_row"))))
     return data.select(F.col(file_col), F.col(row_col), F.col(cells_col), F.col("_header").alias("header"), *extra)
 
 
+def footer_rows(
+    grid: DataFrame, file_col: str = "file_name", row_col: str = "row_no", cells_col: str = "cells", min_filled: int = 4
+) -> DataFrame:
+    """``file, row_no, cells, header`` of the rows from the first blank row on, which hold totals and notes."""
+    g = _marked_rows(grid, file_col, row_col, cells_col, min_filled)
+    return g.where(F.col(row_col) >= F.col("_footer_row")).select(file_col, row_col, cells_col, F.col("_header").alias("header"))
+
+
 def clean_grids(
     grid: DataFrame,
     file_col: str = "file_name",

@@ -24,6 +24,9 @@ from pyspark.sql.utils import AnalysisException
 
 from sudsflow.operators.versions import earliest_per_key, latest_per_key
 
+#: What Spark says of a folder that is missing or holds no finished file; any other error is one.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 @dataclass
 class AppendResult:
@@ -43,8 +46,10 @@ class RawTable:
         """Every physical row, or None while the table has never been written."""
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in NOT_WRITTEN:
+                return None
+            raise
 
     def read(self) -> DataFrame | None:
         df = self.stored()
@@ -65,9 +70,10 @@ class RawTable:
         """
         keys = list(self.key)
         if self.version:
-            batch = latest_per_key(batch, keys, list(self.version))
+            batch = latest_per_key(batch, keys, list(self.version), ties=False)
         else:
-            batch = earliest_per_key(batch, keys, list(first_by) or [F.lit(0)])
+            # rows with the same hash hold the same record
+            batch = earliest_per_key(batch, keys, list(first_by) or [F.lit(0)], ties=False)
         stored = self.stored()
         if stored is not None:
             if self.version:

@@ -15,9 +15,13 @@ Two strategies produce the same answer:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Length of the pieces by which texts find the rules that may match them.
+GRAM = 3
 RULE_RESULT = "struct<nr_prioridade: int, ds_regex: string, ds_categoria: string>"
 
 
@@ -85,3 +89,41 @@ def first_matching_rule(texts: DataFrame, text_col: str, rules: DataFrame, strat
     if strategy == "join":
         return texts.join(match_by_join(texts, text_col, rules), text_col, "left")
     raise ValueError(f"unknown strategy {strategy!r}")
+
+
+def needed_text(pattern: str) -> list[str] | None:
+    """Pieces of text of which every match holds one, for each alternative its longest; None if unsure.
+
+    Patterns with groups, classes, escapes or flags are left alone: they may match without any fixed text.
+    """
+    if re.search(r"[()\[\]\\{}]", pattern):
+        return None
+    fixed = [max(re.split(r"[.*+?^$]", re.sub(r".[*?]", "*", choice)), key=len) for choice in pattern.split("|")]
+    return fixed if all(len(piece) >= GRAM for piece in fixed) else None
+
+
+def matching_rules(texts: DataFrame, text_col: str, rules: DataFrame) -> DataFrame:
+    """``(text, priority, pattern, label)`` for each distinct text and every valid rule that matches it.
+
+    An index leads from pieces of ``GRAM`` characters to the rules that need them, so a text tries
+    only rules of which it holds such a piece. The few rules without fixed text are tried on all texts.
+    """
+    spark = texts.sparkSession
+    indexed, others = [], []
+    for priority, pattern, label in ranked_rules(rules):
+        pieces = needed_text(pattern)
+        for piece in pieces or []:
+            indexed.append((piece[:GRAM], piece, priority, pattern, label))
+        if pieces is None:
+            others.append((priority, pattern, label))
+    distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    index = spark.createDataFrame(indexed, "_gram string, _piece string, priority int, pattern string, label string")
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text_col) - GRAM + 1), lambda i: F.substr(F.col(text_col), i, F.lit(GRAM))))
+    spread = distinct.where(F.length(text_col) >= GRAM).select(text_col, F.explode(grams).alias("_gram"))
+    likely = spread.join(index, "_gram").where(F.col(text_col).contains(F.col("_piece")))
+    likely = likely.select(text_col, "priority", "pattern", "label").distinct()
+    tried = likely.where(F.expr(f"regexp_like(`{text_col}`, pattern)"))
+    if not others:
+        return tried
+    hits = F.array_compact(F.array(*(F.when(F.col(text_col).rlike(p), F.struct(F.lit(n).cast("int").alias("priority"), F.lit(p).alias("pattern"), F.lit(v).alias("label"))) for n, p, v in others)))
+    return tried.unionByName(distinct.select(text_col, F.inline(hits)))

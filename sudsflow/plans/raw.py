@@ -85,7 +85,7 @@ def pos_feed_batch(sales: DataFrame, customers: DataFrame, catalog: DataFrame) -
 def pos_feed_records(sales: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per (basename, hashid): the earliest copy by extraction time and position."""
     batch = pos_feed_batch(sales, customers, catalog)
-    return earliest_per_key(batch, ["basename", "hashid"], list(POS_ORDER))
+    return earliest_per_key(batch, ["basename", "hashid"], list(POS_ORDER), ties=False)
 
 
 def pos_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +105,14 @@ def raw_entity(raw: DataFrame, basename: str) -> DataFrame:
 # ------------------------------------------------------------------ bank 1 sheets
 
 
+def bank1_rows(sheets: DataFrame) -> DataFrame:
+    """Statement rows of the cleaned sheets with their file and row, under the canonical column names."""
+    return grid_fields(sheets, {c: (c, BANK1_SPELLINGS[c]) if c in BANK1_SPELLINGS else (c,) for c in BANK1_COLUMNS})
+
+
 def bank1_records(sheets: DataFrame) -> DataFrame:
-    """Distinct statement rows of the cleaned sheets, under the canonical column names."""
-    fields = {c: (c, BANK1_SPELLINGS[c]) if c in BANK1_SPELLINGS else (c,) for c in BANK1_COLUMNS}
-    return grid_fields(sheets, fields).select(*BANK1_COLUMNS).distinct()
+    """Distinct statement rows of all sheets."""
+    return bank1_rows(sheets).select(*BANK1_COLUMNS).distinct()
 
 
 # ------------------------------------------------------------------ bank 3 statements
@@ -155,20 +159,32 @@ class RawLayer:
         return self.table(name).read()
 
 
-def _records_for(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if name == "laundry_system":
-        return pos_raw(spark, folder)
+def file_batch(name: str, sheets: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Envelopes of one of the raw tables that are loaded from files."""
     if name == "bank1":
-        return envelope(bank1_records(read_table(spark, folder, ACCOUNT_SHEETS)), BANK1_COLUMNS)
+        return envelope(bank1_records(sheets), BANK1_COLUMNS)
     if name == "bank3":
-        return envelope(bank3_records(read_table(spark, folder, LANDING_LINES)), landing.BANK3_COLUMNS)
+        return envelope(bank3_records(lines), landing.BANK3_COLUMNS)
     if name == "bank2":
-        return envelope(receivable_records(read_table(spark, folder, LANDING_LINES)), landing.RECEIVABLE_COLUMNS)
+        return envelope(receivable_records(lines), landing.RECEIVABLE_COLUMNS)
     if name == "bank1_cartao":
-        return envelope(card_records(read_table(spark, folder, CARD_PAGES)), statements.RECORD_COLUMNS)
+        return envelope(card_records(pages), statements.RECORD_COLUMNS)
     raise ValueError(f"unknown raw table {name!r}")
 
 
+def no_records(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table with the columns of bank 1 or bank 3 records."""
+    bank3 = "data_lancamento date, data_contabil date, titulo string, descricao string, entrada double, saida double, saldo_do_dia double"
+    return spark.createDataFrame([], bank3 if name == "bank3" else ", ".join(f"{c} string" for c in BANK1_COLUMNS))
+
+
+def _records_for(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What a data folder offers to a raw table; the append removes copies."""
+    if name == "laundry_system":
+        return pos_feed_batch(*(read_table(spark, folder, t) for t in (POS_SALES, POS_CUSTOMERS, POS_CATALOG)))
+    return file_batch(name, *(read_table(spark, folder, t) for t in (ACCOUNT_SHEETS, LANDING_LINES, CARD_PAGES)))
+
+
 def ingest(layer: RawLayer, name: str, batch: DataFrame):
     """Append a batch of envelopes to raw table ``name``; returns the load result."""
     first_by = [F.col(c) for c in POS_ORDER] if name == "laundry_system" else []

@@ -8,6 +8,8 @@ abort a load: a row whose non-empty value fails its cast goes to quarantine
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,14 @@ def _bank1_rejected(records: DataFrame) -> Column:
     return bad
 
 
-def bank1(records: DataFrame, load_time: Column | None = None) -> DataFrame:
-    """Typed bank 1 statement rows: day-first date, trimmed text, decimal-comma amounts."""
+def bank1(records: DataFrame, load_time: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed bank 1 statement rows: day-first date, trimmed text, decimal-comma amounts.
+
+    Rows are distinct within the columns to ``keep``, such as their file.
+    """
     ok = records.where(~_bank1_rejected(records))
     typed = ok.select(
+        *keep,
         F.lit("bank1").alias("ds_banco"),
         parse_dmy_date("data").alias("datatransacao"),
         F.trim("documento").alias("documento"),
