@@ -17,6 +17,9 @@ from sudsflow.plans.raw import RawLayer, envelope
 from sudsflow.sources import landing
 from sudsflow.streaming.state import StateStore
 
+#: Files count however much older they are than the newest one.
+ANY_AGE = "1000000d"
+
 UPSERT_COLUMNS = (
     "stone_id",
     "no_da_parcela",
@@ -35,7 +38,7 @@ UPSERT_COLUMNS = (
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """``(file_name, text)`` per landed file, oldest first."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", "3650d")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(landing_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
@@ -109,14 +112,14 @@ def ingest_landed_batch(files: DataFrame, batch_id: int, layer: RawLayer, log: S
 def start_landing_ingest(
     stream: DataFrame, raw_dir: str, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Ingest what has landed and stop, or go on until stopped if not ``available_now``."""
     spark = stream.sparkSession
     layer = RawLayer(spark, raw_dir)
     log = StateStore(spark, state_dir)
     writer = stream.writeStream.foreachBatch(lambda df, i: ingest_landed_batch(df, i, layer, log)).option(
         "checkpointLocation", checkpoint_dir
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def landed_files(state_dir: str, spark: SparkSession) -> DataFrame | None:
@@ -141,5 +144,4 @@ def start_receivable_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: s
     writer = stream.writeStream.foreachBatch(lambda df, i: upsert_receivables_batch(df, table, i)).option(
         "checkpointLocation", checkpoint_dir
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

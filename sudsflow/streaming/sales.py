@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from sudsflow.functions.hashing import sha256_hex
 from sudsflow.operators.versions import earliest_per_key
 from sudsflow.sources.pos import LOCAL_OFFSET, parse_sale, sale_time_utc, typed_sale_columns
+from sudsflow.streaming.landing import ANY_AGE
 from sudsflow.streaming.state import StateStore
 
 POS_SALES_SCHEMA = "fetch_id bigint, page_no int, item_no int, extracted_at timestamp_ntz, payload string"
@@ -36,42 +36,24 @@ STREAM_SALE_COLUMNS = (
 
 def sales_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Records of the extraction files landing in ``source_dir``, oldest file first."""
-    reader = spark.readStream.schema(POS_SALES_SCHEMA).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(POS_SALES_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_new_sales(batch: DataFrame, target_dir: str) -> None:
-    """Append the typed sales of a batch whose payload hash is not stored yet."""
-    spark = batch.sparkSession
-    rows = batch.select(sha256_hex("payload").alias("hashid"), "payload", *ORDER)
-    firsts = earliest_per_key(rows, ["hashid"], ORDER)
-    stored = _read_or_none(spark, target_dir)
-    if stored is not None:
-        firsts = firsts.join(stored.select("hashid"), "hashid", "left_anti")
-    typed = firsts.select("hashid", parse_sale("payload").alias("s")).select(
-        *typed_sale_columns(F.col("s")), "hashid"
-    )
-    typed.select(*STREAM_SALE_COLUMNS).write.mode("append").parquet(target_dir)
-
-
 def start_sales_silver(
     stream: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain typed silver sales from a record stream; restart-safe by hash anti-join."""
-    writer = stream.writeStream.foreachBatch(lambda df, _id: append_new_sales(df, target_dir)).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-    return writer.start()
+    """Maintain typed silver sales from a record stream, each distinct record once.
+
+    Spark's state store remembers the hashes, so a batch reads no earlier ones; the file sink keeps
+    only finished batches. On a large feed use the RocksDB state store, which holds more than memory.
+    """
+    records = stream.select(sha256_hex("payload").alias("hashid"), "payload").dropDuplicates(["hashid"])
+    typed = records.select("hashid", parse_sale("payload").alias("s")).select(*typed_sale_columns(F.col("s")), "hashid")
+    writer = typed.select(*STREAM_SALE_COLUMNS).writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def hourly_revenue_batch(batch: DataFrame, batch_id: int, state: StateStore, late_hours: int = 48) -> None:
@@ -129,8 +111,7 @@ def start_store_hourly_revenue(
     writer = stream.writeStream.foreachBatch(lambda df, i: hourly_revenue_batch(df, i, state, late_hours)).option(
         "checkpointLocation", checkpoint_dir
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def hourly_revenue(state: StateStore) -> DataFrame | None:
