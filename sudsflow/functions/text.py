@@ -2,30 +2,28 @@
 
 Accent folding follows the Unicode compatibility decomposition (NFKD) with
 combining marks dropped.  Spark has no built-in normaliser, so the folding table
-is generated here from :mod:`unicodedata` for the Latin blocks (U+00A0-U+024F)
-and applied with ``translate`` / ``replace``, which stay inside whole-stage
-codegen.
+is generated here from :mod:`unicodedata` for the blocks with Latin letters and
+letter-like signs, and applied with ``translate`` / ``replace``, which stay
+inside whole-stage codegen.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LATIN_FIRST, _LATIN_LAST = 0x00A0, 0x024F
+# Latin letters, letter-like signs and ligatures.
+_LATIN_BLOCKS = (range(0x00A0, 0x0250), range(0x1E00, 0x1F00), range(0x2100, 0x2150), range(0xFB00, 0xFB07))
 _MARKS_FIRST, _MARKS_LAST = 0x0300, 0x036F
 
 
-def _folding_table() -> tuple[str, str]:
-    """Derive the folding table (sources, targets) by rule.
-
-    Characters that decompose to several letters (ligatures such as 'Ĳ',
-    fractions) have no single-character image and are left as they are.
-    """
-    sources, targets, deleted = [], [], []
-    for code in range(_LATIN_FIRST, _LATIN_LAST + 1):
+def _folding_table() -> tuple[str, str, dict[str, str]]:
+    """Derive the folding table by rule: sources, targets, and the characters that become several."""
+    sources, targets, deleted, several = [], [], [], {}
+    for code in chain(*_LATIN_BLOCKS):
         ch = chr(code)
         base = "".join(
             c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
@@ -35,14 +33,16 @@ def _folding_table() -> tuple[str, str]:
         if len(base) == 1:
             sources.append(ch)
             targets.append(base)
-        elif not base:
+        elif base:
+            several[ch] = base
+        else:
             deleted.append(ch)
     deleted.extend(chr(c) for c in range(_MARKS_FIRST, _MARKS_LAST + 1))
     # translate() deletes characters that have no counterpart in the target string
-    return "".join(sources) + "".join(deleted), "".join(targets)
+    return "".join(sources) + "".join(deleted), "".join(targets), several
 
 
-_FOLD_FROM, _FOLD_TO = _folding_table()
+_FOLD_FROM, _FOLD_TO, _FOLD_SEVERAL = _folding_table()
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +50,11 @@ def _col(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """Decompose and drop marks: 'Lançamento' -> 'Lancamento', 'Nº' -> 'No'."""
-    return F.translate(_col(c), _FOLD_FROM, _FOLD_TO)
+    """Decompose and drop marks: 'Lançamento' -> 'Lancamento', 'Nº' -> 'No', 'ﬁ' -> 'fi'."""
+    rare = F.array_distinct(F.regexp_extract_all(_col(c), F.lit(f"[{''.join(_FOLD_SEVERAL)}]"), 0))
+    images = F.create_map(*(F.lit(text) for pair in _FOLD_SEVERAL.items() for text in pair))
+    spelt = F.aggregate(rare, _col(c), lambda text, found: F.replace(text, found, F.element_at(images, found)))
+    return F.translate(spelt, _FOLD_FROM, _FOLD_TO)
 
 
 def strip_whitespace(c: Column | str) -> Column:

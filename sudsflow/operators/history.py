@@ -21,7 +21,7 @@ def versions(
 ) -> DataFrame:
     """``(key, valid_from, valid_to, is_current, tracked...)`` from snapshots."""
     cols = [key, time_col, *tie_breakers, *tracked]
-    snaps = snapshots.select(*cols).dropDuplicates([key, time_col, *tracked])
+    snaps = snapshots.select(*cols).dropDuplicates([key, time_col, *tie_breakers, *tracked])
     order = [F.col(time_col), *[F.col(t) for t in tie_breakers], *[F.col(t) for t in tracked]]
     per_key = Window.partitionBy(key).orderBy(*order)
     state = F.struct(*[F.col(t) for t in tracked])

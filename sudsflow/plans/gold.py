@@ -48,8 +48,17 @@ INSTALMENT_SUFFIX = r" - (\d+)/(\d+)$"
 # ------------------------------------------------------------------ entries
 
 
-def ledger_entries(bank1: DataFrame, bank3: DataFrame) -> DataFrame:
-    """Both account statements as one ledger with search text and override fingerprint."""
+def money_in(credit: str, debit: str) -> Column:
+    """What an entry adds to the account, to the cent; a missing side is 0."""
+    return F.coalesce(F.col(credit).cast("decimal(18,2)"), F.lit(0)) - F.coalesce(F.col(debit).cast("decimal(18,2)"), F.lit(0))
+
+
+def ledger_entries(bank1: DataFrame, bank3: DataFrame, with_net: bool = False) -> DataFrame:
+    """Both account statements as one ledger with search text and override fingerprint.
+
+    ``with_net`` adds ``vl_liquido``, credit minus debit: ``vl_transacao`` has no sign and is NULL where
+    a credit of bank 3 comes without a debit.
+    """
 
     def part(c: Column) -> Column:
         return F.coalesce(F.trim(c), F.lit(""))
@@ -65,6 +74,7 @@ def ledger_entries(bank1: DataFrame, bank3: DataFrame) -> DataFrame:
         search_text(F.trim("historico")).alias("ds_historico"),
         F.lit(None).cast("string").alias("ds_descricao_origem"),
         F.col("saldo"),
+        *([money_in("credito", "debito").alias("vl_liquido")] if with_net else []),
     )
     b3 = bank3.select(
         F.col("ds_banco"),
@@ -75,6 +85,7 @@ def ledger_entries(bank1: DataFrame, bank3: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("ds_historico"),
         search_text(F.trim("descricao")).alias("ds_descricao_origem"),
         F.col("saldo_do_dia").alias("saldo"),
+        *([money_in("entrada", "saida").alias("vl_liquido")] if with_net else []),
     )
     entries = b1.unionByName(b3)
     cd = fingerprint(
@@ -367,18 +378,18 @@ def _bank_silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return silver.silver_bank1(spark, folder), silver.silver_bank3(spark, folder)
 
 
-def ledger_entries_query(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_entries_query(spark: SparkSession, folder: str, with_net: bool = False) -> DataFrame:
     b1, b3 = _bank_silver(spark, folder)
-    return ledger_entries(b1, b3)
+    return ledger_entries(b1, b3, with_net)
 
 
 def card_entries_query(spark: SparkSession, folder: str) -> DataFrame:
     return card_entries(silver.silver_card_lines(spark, folder))
 
 
-def categorised_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def categorised_ledger(spark: SparkSession, folder: str, with_net: bool = False) -> DataFrame:
     return categorise(
-        ledger_entries_query(spark, folder),
+        ledger_entries_query(spark, folder, with_net),
         read_table(spark, folder, CATEGORY_RULES),
         read_table(spark, folder, CATEGORY_OVERRIDES),
         "ledger",

@@ -412,20 +412,53 @@ def review_queue(ledger: DataFrame, cards: DataFrame) -> DataFrame:
 def daily_cash_flow(entries: DataFrame) -> DataFrame:
     """Net cash movement per bank and day with the running total since the first statement day.
 
-    Built from the ledger entries (one row per statement line), not the published
+    ``entries`` are ledger entries with their signed amount ``vl_liquido``, not the published
     fact, whose repeated taxonomy labels would count a movement twice.  Days are
     aggregated first, so the running window sees one row per bank and day.
     """
-    amount = F.col("vl_transacao").cast("double")
+    amount = F.col("vl_liquido")
+    side = lambda sign: F.coalesce(F.sum(F.when(sign * amount > 0, sign * amount)), F.lit(0)).cast("double")
     per_day = entries.groupBy("ds_banco", F.col("dt_transacao").alias("day")).agg(
-        F.count("*").alias("entries"),
-        F.coalesce(F.sum(F.when(~F.col("fl_debito"), amount)), F.lit(0.0)).alias("credits"),
-        F.coalesce(F.sum(F.when(F.col("fl_debito"), amount)), F.lit(0.0)).alias("debits"),
-    ).withColumn("net", F.col("credits") - F.col("debits"))
+        F.count("*").alias("entries"), side(1).alias("credits"), side(-1).alias("debits"), F.sum(amount).cast("double").alias("net")
+    )
     running = Window.partitionBy("ds_banco").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.withColumn("running_net", F.sum("net").over(running))
 
 
+CARD_DEPOSIT_LABEL = "Crédito de Maquininha"
+
+
+def payout_reconciliation(records: DataFrame, ledger: DataFrame, label: str = CARD_DEPOSIT_LABEL) -> DataFrame:
+    """What the card acquirer reports as paid each day, what reached the accounts, and the balance still open.
+
+    ``ledger`` has categorised entries with their signed amount ``vl_liquido``.
+    """
+    money = "decimal(18,2)"
+    paid = latest_instalments(records).where("ultimo_status = 'Pago'").select(
+        parse_dmy_timestamp("data_do_ultimo_status").cast("date").alias("day"), grouped_money("valor_liquido", money).alias("paid"), F.lit(0).cast(money).alias("deposited")
+    )
+    deposited = ledger.where(F.col("category") == label).select(F.col("dt_transacao").alias("day"), F.lit(0).cast(money).alias("paid"), F.col("vl_liquido").cast(money).alias("deposited"))
+    both = paid.where("day is not null and paid is not null").unionByName(deposited)
+    days = both.groupBy("day").agg(F.sum("paid").cast(money).alias("paid"), F.sum("deposited").cast(money).alias("deposited"))
+    # one row for each day, so a single window holds them
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("open_balance", F.sum(F.col("paid") - F.col("deposited")).over(so_far).cast(money))
+
+
+def monthly_cycle_costs(ledger: DataFrame, cards: DataFrame, taxonomy: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Cost of a machine cycle by month and cost category; refunds lower it."""
+    money = "decimal(18,2)"
+    costs = taxonomy.where("fl_custociclo").select(F.col("descricao").alias("category")).distinct()
+    month = lambda date: F.trunc(date, "month").alias("month")
+    spent = ledger.select(month("dt_transacao"), "category", (-F.col("vl_liquido")).cast(money).alias("cost"))
+    bought = cards.select(month("dt_fatura"), "category", F.coalesce(F.col("vl_transacao").cast(money), F.lit(0)).cast(money).alias("cost"))
+    entries = spent.unionByName(bought).where("month is not null").join(costs, "category", "left_semi")
+    totals = entries.groupBy("month", F.col("category").alias("descricao")).agg(F.count("*").alias("entries"), F.sum("cost").cast(money).alias("cost"))
+    runs = cycles.where("status = 'SUCESSO'").groupBy(month("data")).agg(F.count("*").alias("cycles"))
+    joined = totals.join(runs, "month", "left").withColumn("cycles", F.coalesce("cycles", F.lit(0)))
+    return joined.withColumn("cost_per_cycle", F.when(F.col("cycles") > 0, F.col("cost").cast("double") / F.col("cycles")))
+
+
 # ------------------------------------------------------------------ entry points over a data folder
 
 
@@ -518,7 +551,7 @@ def approx_distinct_customers_query(spark: SparkSession, folder: str) -> DataFra
 
 
 def daily_cash_flow_query(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_cash_flow(gold.ledger_entries_query(spark, folder))
+    return daily_cash_flow(gold.ledger_entries_query(spark, folder, with_net=True))
 
 
 def approx_ticket_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,3 +588,12 @@ def receivable_steps(records: DataFrame) -> DataFrame:
 def receivable_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence of statuses per receivable instalment across the acquirer's exports."""
     return receivable_steps(landing.receivable_records(read_table(spark, folder, LANDING_LINES)))
+
+
+def payout_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    return payout_reconciliation(_records(spark, folder), gold.categorised_ledger(spark, folder, with_net=True))
+
+
+def monthly_cycle_costs_query(spark: SparkSession, folder: str) -> DataFrame:
+    taxonomy = read_table(spark, folder, CATEGORY_TAXONOMY)
+    return monthly_cycle_costs(gold.categorised_ledger(spark, folder, with_net=True), gold.categorised_cards(spark, folder), taxonomy, silver.silver_cycles(spark, folder))

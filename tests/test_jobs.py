@@ -122,20 +122,13 @@ def test_windows_follow_mode(spark, tiny):
         assert w.window_start <= w.window_end
 
 
-def test_daily_cash_flow_against_entries(spark, small):
-    entries = gold.ledger_entries_query(spark, small).collect()
+def test_daily_cash_flow_against_statements(spark, small):
     want = {}
-    for e in entries:
-        if e.dt_transacao is None:
-            continue
-        k = (e.ds_banco, e.dt_transacao)
-        n, c, d = want.get(k, (0, 0.0, 0.0))
-        amount = e.vl_transacao or 0.0
-        if e.fl_debito is True:
-            d += amount
-        elif e.fl_debito is False:
-            c += amount
-        want[k] = (n + 1, c, d)
+    for frame, credit, debit in ((silver.silver_bank1(spark, small), "credito", "debito"), (silver.silver_bank3(spark, small), "entrada", "saida")):
+        for r in frame.collect():
+            n, c, d = want.get((r.ds_banco, r.datatransacao), (0, 0.0, 0.0))
+            net = (r[credit] or 0.0) - (r[debit] or 0.0)
+            want[r.ds_banco, r.datatransacao] = (n + 1, c + max(net, 0.0), d + max(-net, 0.0))
     got = {(r.ds_banco, r.day): r for r in reports.daily_cash_flow_query(spark, small).collect() if r.day is not None}
     assert set(got) == set(want)
     running = {}
