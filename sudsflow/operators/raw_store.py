@@ -42,10 +42,13 @@ class RawTable:
     partition_by: Sequence[str] = field(default_factory=tuple)
     version: Sequence[str] = field(default_factory=tuple)
 
-    def stored(self) -> DataFrame | None:
-        """Every physical row, or None while the table has never been written."""
+    def stored(self, all_columns: bool = False) -> DataFrame | None:
+        """Every physical row, or None while the table has never been written.
+
+        With ``all_columns``, files written with different columns are aligned by name.
+        """
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.option("mergeSchema", all_columns).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() in NOT_WRITTEN:
                 return None
@@ -101,8 +104,9 @@ class RawTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
-        written = self.spark.read.parquet(self.path).where(F.col("load_id") == load_id)
-        return AppendResult(load_id, written)
+        # a partitioned table has no file before its first row
+        stored = self.stored()
+        return AppendResult(load_id, out.limit(0) if stored is None else stored.where(F.col("load_id") == load_id))
 
     def has_rows(self) -> bool:
         df = self.stored()

@@ -10,6 +10,8 @@ and empty keys are spread over the cluster instead of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,11 @@ def money_in(credit: str, debit: str) -> Column:
     return F.coalesce(F.col(credit).cast("decimal(18,2)"), F.lit(0)) - F.coalesce(F.col(debit).cast("decimal(18,2)"), F.lit(0))
 
 
-def ledger_entries(bank1: DataFrame, bank3: DataFrame, with_net: bool = False) -> DataFrame:
+def ledger_entries(bank1: DataFrame, bank3: DataFrame, with_net: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Both account statements as one ledger with search text and override fingerprint.
 
+    Columns to ``keep``, such as the file of a row, are passed on from both.
+
     ``with_net`` adds ``vl_liquido``, credit minus debit: ``vl_transacao`` has no sign and is NULL where
     a credit of bank 3 comes without a debit.
     """
@@ -64,6 +68,7 @@ def ledger_entries(bank1: DataFrame, bank3: DataFrame, with_net: bool = False) -
         return F.coalesce(F.trim(c), F.lit(""))
 
     b1 = bank1.select(
+        *keep,
         F.col("ds_banco"),
         F.col("datatransacao").alias("dt_transacao"),
         F.coalesce("debito", "credito").alias("vl_transacao"),
@@ -77,6 +82,7 @@ def ledger_entries(bank1: DataFrame, bank3: DataFrame, with_net: bool = False) -
         *([money_in("credito", "debito").alias("vl_liquido")] if with_net else []),
     )
     b3 = bank3.select(
+        *keep,
         F.col("ds_banco"),
         F.col("datatransacao").alias("dt_transacao"),
         F.when(F.col("saida") == 0, F.col("entrada")).otherwise(F.col("saida")).alias("vl_transacao"),

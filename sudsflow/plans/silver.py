@@ -101,9 +101,10 @@ def bank1_quarantine(records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ bank 3
 
 
-def bank3(entries: DataFrame, load_time: Column | None = None) -> DataFrame:
-    """Typed bank 3 entries, one row per distinct entry."""
+def bank3(entries: DataFrame, load_time: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed bank 3 entries, one row per distinct entry within the columns to ``keep``."""
     typed = entries.select(
+        *keep,
         F.lit("bank3").alias("ds_banco"),
         F.col("data_lancamento").alias("datatransacao"),
         F.col("data_contabil").alias("datacontabil"),

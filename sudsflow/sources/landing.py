@@ -285,9 +285,14 @@ def _receivable_headers(src: DataFrame) -> DataFrame:
     )
 
 
+def receivable_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, header_line, names)`` of the receivable exports that are not HTML pages."""
+    return _receivable_headers(landed_lines(receivable_files(lines)))
+
+
 def receivable_accepted_files(lines: DataFrame) -> DataFrame:
     """Receivable exports that are not HTML pages."""
-    return _receivable_headers(landed_lines(receivable_files(lines))).select("file_name")
+    return receivable_headers(lines).select("file_name")
 
 
 def receivable_records(lines: DataFrame) -> DataFrame:
