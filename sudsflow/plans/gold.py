@@ -278,8 +278,11 @@ def _payment_join(facts: DataFrame, methods: DataFrame) -> DataFrame:
 def sales_fact(sales: DataFrame, methods: DataFrame, coupon_dim: DataFrame, receivables: DataFrame) -> DataFrame:
     """Each sale with payment method, coupon and the matching receivable's settlement."""
     with_method = _payment_join(sales, methods)
-    c = coupon_dim.select(F.lower(F.trim("ds_cupom")).alias("_c_key"), "cd_cupom")
-    with_coupon = with_method.join(c, F.lower(F.trim(with_method["cupom"])) == c["_c_key"], "left").drop("_c_key")
+    c = coupon_dim.select(F.lower(F.trim("ds_cupom")).alias("_coupon"), F.lit(True).alias("_used"), "cd_cupom")
+    # most sales have no coupon: they are spread by sale id, and the flag keeps them from matching
+    coupon = F.lower(F.trim("cupom"))
+    keyed = with_method.withColumn("_used", coupon.isNotNull()).withColumn("_coupon", F.coalesce(coupon, F.col("idvenda").cast("string")))
+    with_coupon = keyed.join(c, ["_coupon", "_used"], "left").drop("_coupon", "_used")
     # Sales without a request id (cash, PIX) cannot match; give them a key no receivable has,
     # spread by sale id, so they do not pile up in one shuffle partition.
     request = settlement_key_from_request(F.col("requisicao"))
@@ -434,8 +437,10 @@ def gold_banks(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Current-account fact: every ledger entry categorised."""
-    b1, b3 = _bank_silver(spark, folder)
-    return ledger_fact(categorised_ledger(spark, folder), read_table(spark, folder, CATEGORY_TAXONOMY), banks(b1, b3))
+    checkpoint_root(spark)
+    # the entries also name the banks to number: parse the statements once
+    entries = categorised_ledger(spark, folder).checkpoint(eager=True)
+    return ledger_fact(entries, read_table(spark, folder, CATEGORY_TAXONOMY), banks(entries, entries))
 
 
 def gold_card_purchases(spark: SparkSession, folder: str) -> DataFrame:

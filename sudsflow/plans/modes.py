@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sudsflow.functions.dates import parse_iso_timestamp, strict_dmy_date
 from sudsflow.operators.windows import date_windows, timestamp_windows
 from sudsflow.plans import raw as rawjobs
+from sudsflow.sources import landing, statements
 from sudsflow.sources.pos import parse_sale
-from sudsflow.sources.tables import ACCOUNT_SHEETS, CARD_PAGES, LANDING_LINES, POS_SALES, read_table
+from sudsflow.sources.tables import ACCOUNT_SHEETS, CARD_PAGES, LANDING_LINES, POS_CATALOG, POS_CUSTOMERS, POS_SALES, read_table
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 10, 12, 0, 0)
 
@@ -47,13 +48,14 @@ def raw_presence(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What a first ingest would load; copies stay, as neither a first row nor a latest date depends on them."""
     lines = read_table(spark, folder, LANDING_LINES)
     return {
-        "laundry_system": rawjobs.pos_raw(spark, folder),
-        "bank1": rawjobs.bank1_records(read_table(spark, folder, ACCOUNT_SHEETS)),
-        "bank2": rawjobs.receivable_records(lines),
-        "bank3": rawjobs.bank3_records(lines),
-        "bank1_cartao": rawjobs.card_records(read_table(spark, folder, CARD_PAGES)),
+        "laundry_system": rawjobs.pos_feed_batch(*(read_table(spark, folder, t) for t in (POS_SALES, POS_CUSTOMERS, POS_CATALOG))),
+        "bank1": rawjobs.bank1_rows(read_table(spark, folder, ACCOUNT_SHEETS)),
+        "bank2": landing.receivable_records(lines),
+        "bank3": landing.bank3_parse(lines)[0],
+        "bank1_cartao": statements.extract_purchases(read_table(spark, folder, CARD_PAGES)),
     }
 
 

@@ -349,13 +349,14 @@ def unmatched_settlements(latest_sales: DataFrame, receivables: DataFrame) -> Da
         F.to_date("datavenda").alias("r_date"),
     )
     both = s.join(r.withColumn("_r", F.lit(True)), "k", "full_outer")
-    sale_side = both.where(F.col("s_ref").isNotNull() & F.col("_r").isNull()).select(
-        F.lit("sale").alias("side"), F.col("s_ref").alias("ref"), F.col("s_amount").alias("amount"), F.col("s_date").alias("ref_date")
+    is_sale = F.col("s_ref").isNotNull() & F.col("_r").isNull()
+    is_receivable = F.col("s_ref").isNull() & F.col("_r").isNotNull()
+    return both.where(is_sale | is_receivable).select(
+        F.when(is_sale, "sale").otherwise("receivable").alias("side"),
+        F.when(is_sale, F.col("s_ref")).otherwise(F.col("k")).alias("ref"),
+        F.when(is_sale, F.col("s_amount")).otherwise(F.col("r_amount")).alias("amount"),
+        F.when(is_sale, F.col("s_date")).otherwise(F.col("r_date")).alias("ref_date"),
     )
-    recv_side = both.where(F.col("s_ref").isNull() & F.col("_r")).select(
-        F.lit("receivable").alias("side"), F.col("k").alias("ref"), F.col("r_amount").alias("amount"), F.col("r_date").alias("ref_date")
-    )
-    return sale_side.unionByName(recv_side)
 
 
 # ------------------------------------------------------------------ ledger and cards
