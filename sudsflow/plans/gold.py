@@ -375,11 +375,6 @@ def card_fact(categorised: DataFrame, taxonomy: DataFrame, bank_dim: DataFrame)
     )
 
 
-def publish_ledger(fact: DataFrame, path: str) -> None:
-    """Write the current-account fact sorted newest date first."""
-    fact.orderBy(F.col("dt_transacao").desc_nulls_last()).write.mode("overwrite").parquet(path)
-
-
 # ------------------------------------------------------------------ entry points over a data folder
 
 

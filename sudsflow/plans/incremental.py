@@ -2,8 +2,8 @@
 
 The raw tables outlive a run. The next run decides by them whether it is incremental, plans its
 windows from the latest dates they hold, and appends the records that are new. The
-current-account fact is stored by month, so new statement rows renew the months that they fall in and
-leave the files of all other months as they are.
+current-account fact is stored by month, so new statement rows renew only the months that they fall in. A
+renewal adds files and removes none; readers take the last renewal of each month.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sudsflow.functions.dates import parse_dmy_date, parse_iso_timestamp, strict_dmy_date
+from sudsflow.operators.raw_store import RawTable
 from sudsflow.plans import gold, modes, silver
 from sudsflow.plans import raw as rawjobs
 from sudsflow.sources import landing
@@ -118,7 +119,7 @@ def statement_month(name: str) -> Column:
 
 @dataclass
 class MonthlyLedger:
-    """The current-account fact, stored in one folder for each month."""
+    """The current-account fact, stored in one folder for each renewal of a month."""
 
     layer: rawjobs.RawLayer
     path: str
@@ -138,7 +139,7 @@ class MonthlyLedger:
         return touched
 
     def _renew(self, months: list[dt.date]) -> None:
-        """Rebuild the entries of some months from all their raw rows and replace only these in the fact."""
+        """Rebuild the entries of some months from all their raw rows, as their next renewal."""
         rows = {}
         for name, columns in (("bank1", rawjobs.BANK1_COLUMNS), ("bank3", landing.BANK3_COLUMNS)):
             stored = self.layer.read(name)
@@ -149,11 +150,18 @@ class MonthlyLedger:
         fact = keyed.select(
             "ds_banco", "cd_transacao", "dt_transacao", "fl_debito", "cd_detalhetransacao", F.col("vl_transacao").cast("decimal(14,2)").alias("vl_transacao"), F.trunc("dt_transacao", "month").alias("month")
         )
-        fact.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path)
+        stored = self._stored()
+        number = 1 if stored is None else stored.agg(F.max("renewal")).first()[0] + 1
+        fact.withColumn("renewal", F.lit(number)).repartition("month").write.mode("append").partitionBy("month", "renewal").parquet(self.path)
+
+    def _stored(self) -> DataFrame | None:
+        return RawTable(self.layer.spark, self.path, key=("cd_transacao",)).stored()
 
     def read(self, renewed: list[dt.date]) -> DataFrame:
         """The whole fact; ``fl_rebuilt`` marks the months that were renewed last."""
-        stored = self.layer.spark.read.parquet(self.path)
+        stored = self._stored()
+        last = stored.groupBy("month").agg(F.max("renewal").alias("renewal"))
+        stored = stored.join(last, ["month", "renewal"], "left_semi")
         banks = gold.banks(stored, stored)
         flag = F.col("month").isin(renewed) if renewed else F.lit(False)
         return stored.join(banks, "ds_banco").select("cd_transacao", "cd_banco", "dt_transacao", "fl_debito", "cd_detalhetransacao", "vl_transacao", flag.alias("fl_rebuilt"))

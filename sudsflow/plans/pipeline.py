@@ -58,7 +58,7 @@ class Run:
         keys: Sequence[str] = (),
         sort_by: Sequence[F.Column] = (),
     ) -> None:
-        """Compute and overwrite one table unless an earlier step failed.
+        """Compute and write one table unless an earlier step failed; a table that exists is left alone and fails.
 
         A table with key violations is refused and reported; the run goes on.
         """
@@ -76,7 +76,7 @@ class Run:
                     return
             if sort_by:
                 df = df.orderBy(*sort_by)
-            df.write.mode("overwrite").parquet(self.path(layer, table))
+            df.write.parquet(self.path(layer, table))
             rows = self.read(layer, table).count()
             self.steps.append((n, layer, table, "ok", rows, time.perf_counter() - start, None))
         except Exception as exc:  # the first failure stops the run and is reported

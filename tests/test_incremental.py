@@ -90,7 +90,7 @@ def test_new_rows_renew_only_their_months(spark):
         return {name: file_batch(name, offered.sheets, offered.lines, offered.pages) for name in ("bank1", "bank3")}
 
     def files():
-        return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{root.removeprefix('file:')}/fact/month=*/*.parquet")}
+        return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{root.removeprefix('file:')}/fact/month=*/renewal=*/*.parquet")}
 
     old = [entry("01/05/2025", "1,00"), entry("02/06/2025", "2,00")]
     assert ledger.load(batches(old, [])) == [dt.date(2025, 5, 1), dt.date(2025, 6, 1)]
@@ -98,8 +98,9 @@ def test_new_rows_renew_only_their_months(spark):
     new = [*old, entry("09/06/2025", "3,00"), entry("07/07/2025", "unreadable")]
     renewed = ledger.load(batches(new, ["03/06/2025,a,5,"]))
     assert renewed == [dt.date(2025, 6, 1), dt.date(2025, 7, 1)]
-    kept = {path for path, changed in before.items() if files().get(path) == changed}
-    assert kept == {path for path in before if "2025-05" in path}
+    after = files()
+    assert all(after.get(path) == changed for path, changed in before.items())
+    assert {path.split("month=")[1][:7] for path in after.keys() - before.keys()} == {"2025-06"}
 
     records = spark.createDataFrame([dict(zip(BANK1_COLUMNS, e)) for e in new], ", ".join(f"{c} string" for c in BANK1_COLUMNS))
     bank3 = spark.createDataFrame([(dt.date(2025, 6, 3), None, "a", None, 5.0, None, None)], "data_lancamento date, data_contabil date, titulo string, descricao string, entrada double, saida double, saldo_do_dia double")
