@@ -1,64 +1,67 @@
-"""Paths and kinds of all values in JSON text of any depth, with built-in functions only."""
+"""Paths and kinds of all values in JSON text of any depth."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A string, with everything escaped in it.
-STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: Kinds of parsed values; every other type is a number.
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+INVALID = frozenset([("", "invalid")])
 
 
-def nesting(text: Column) -> Column:
-    """How deeply brackets are nested outside strings."""
-    brackets = F.regexp_replace(F.regexp_replace(text, f"(?s){STRING}", ""), r"[^\[\]{}]", "")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("most"))
+def _members(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    members = dict(pairs)
+    if len(members) < len(pairs):
+        raise ValueError("an object names a key twice")
+    return members
 
-    def step(state: Column, bracket: Column) -> Column:
-        at = state["at"] + F.when(bracket.isin("[", "{"), 1).when(bracket == "", 0).otherwise(-1)
-        return F.struct(at.alias("at"), F.greatest(state["most"], at).alias("most"))
 
-    return F.aggregate(F.split(brackets, ""), start, step)["most"]
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON")
 
 
-def _members(item: Column) -> Column:
-    """Values inside an object or array, each below the path of what holds it."""
-    fields = F.try_variant_get(item["value"], "$", "map<string,variant>")
-    elements = F.try_variant_get(item["value"], "$", "array<variant>")
-    below = lambda name: F.when(item["path"] == "", name).otherwise(F.concat(item["path"], F.lit("."), name))
-    return F.coalesce(
-        F.transform(F.map_entries(fields), lambda e: F.struct(below(e["key"]).alias("path"), e["value"].alias("value"))),
-        F.transform(elements, lambda e: F.struct(F.concat(item["path"], F.lit("[]")).alias("path"), e.alias("value"))),
-        F.array().cast("array<struct<path: string, value: variant>>"),
-    )
+_DECODER = json.JSONDecoder(object_pairs_hook=_members, parse_constant=_refuse)
 
 
-def _kind(value: Column) -> Column:
-    name = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(name.startswith("OBJECT"), "object")
-        .when(name.startswith("ARRAY"), "array")
-        .when(name == "STRING", "string")
-        .when(name == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+def json_paths(text: str | None) -> frozenset[tuple[str, str]]:
+    """The distinct ``(path, kind)`` of every key below the JSON object in ``text``."""
+    try:
+        value = _DECODER.decode(text or "")
+    except (ValueError, RecursionError):
+        value = None
+    if not isinstance(value, dict):
+        return INVALID
+    found, waiting = set(), [("", value)]
+    while waiting:
+        path, holder = waiting.pop()
+        if isinstance(holder, dict):
+            inner = [(f"{path}.{key}" if path else key, item) for key, item in holder.items()]
+        else:
+            inner = [(f"{path}[]", item) for item in holder]
+        found.update((below, KINDS.get(type(item), "number")) for below, item in inner)
+        waiting.extend((below, item) for below, item in inner if isinstance(item, (dict, list)))
+    return frozenset(found)
 
 
 def with_json_paths(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the distinct ``(path, kind)`` of every key below the JSON object in ``text``.
 
     Elements of an array have its path and ``[]``. Text that isn't a JSON object, or names a key twice in one object,
-    has the one path '' of kind ``invalid``. The rows are read twice: first to find out how deep they go.
+    has the one path '' of kind ``invalid``. Each text is parsed once.
     """
-    depth = rows.agg(F.max(nesting(F.col(text)))).first()[0] or 0
-    value = F.try_parse_json(text)
-    valid = F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
-    rows = rows.withColumn("_level", F.when(valid, F.array(F.struct(F.lit("").alias("path"), value.alias("value")))))
-    rows = rows.withColumn(name, F.array().cast("array<struct<path: string, kind: string>>"))
-    for _ in range(depth):
-        rows = rows.withColumn("_level", F.flatten(F.transform("_level", _members)))
-        found = F.transform("_level", lambda item: F.struct(item["path"].alias("path"), _kind(item["value"]).alias("kind")))
-        rows = rows.withColumn(name, F.array_distinct(F.concat(name, found)))
-    invalid = F.array(F.struct(F.lit("").alias("path"), F.lit("invalid").alias("kind")))
-    return rows.withColumn(name, F.coalesce(name, invalid)).drop("_level")
+
+    @F.arrow_udf("array<struct<path: string, kind: string>>")
+    def paths(texts: pa.Array) -> pa.Array:
+        # texts with the same keys and kinds share one list
+        lists: dict[frozenset[tuple[str, str]], int] = {}
+        places = [lists.setdefault(json_paths(value), len(lists)) for value in texts.to_pylist()]
+        # half a surrogate pair, which JSON can escape, has no UTF-8
+        known = [{(path.encode("utf-8", "replace").decode(), kind) for path, kind in found} for found in lists]
+        listed = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())]))
+        return pa.array([[{"path": path, "kind": kind} for path, kind in found] for found in known], listed).take(pa.array(places, pa.int64()))
+
+    return rows.withColumn(name, paths(F.col(text)))

@@ -8,6 +8,8 @@ import re
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from sudsflow.operators.rules import matching_rules, needed_text
 from sudsflow.plans import gold, inspection, raw
 from sudsflow.sources.tables import ACCOUNT_SHEETS, CATEGORY_OVERRIDES, CATEGORY_RULES, read_table
@@ -57,6 +59,25 @@ def test_payload_keys_of_the_stored_records(spark, tiny):
     assert sorted(map(tuple, inspection.payload_keys(records).collect())) == inventory(map(tuple, records.collect()))
 
 
+def test_payloads_that_are_almost_json(spark):
+    """The payloads are made up for the test: text after the object, a key named twice, a number that JSON lacks, half a surrogate pair."""
+    odd = ['{"a":1} {"b":2}', '{"a":1,"a":2}', '{"a":NaN}', "[" * 100_000, '{"\\ud800":1,"?":2}']
+    got = inspection.payload_keys(spark.createDataFrame([("vendas", text, 1) for text in odd], "basename string, payload string, timestampextraction int"))
+    assert sorted(map(tuple, got.collect())) == [("vendas", "", "invalid", 4, 1, 1), ("vendas", "?", "number", 1, 1, 1)]
+
+
+def test_payloads_are_read_only_once(spark):
+    """Nothing is read to find out how deep the payloads go before their keys are counted."""
+    unreadable = spark.range(1).select(F.lit("vendas").alias("basename"), F.raise_error(F.lit("read")).cast("string").alias("payload"), F.lit(1).alias("timestampextraction"))
+    assert inspection.payload_keys(unreadable).columns == ["basename", "path", "kind", "records", "first_seen", "last_seen"]
+
+
+def test_payloads_are_parsed_only_once(spark, capsys):
+    records = spark.range(1).selectExpr("'vendas' as basename", "concat('{\"a\":', id, '}') as payload", "id as timestampextraction")
+    inspection.payload_keys(records).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_needed_text():
     assert needed_text("tarifa") == ["tarifa"] and needed_text("energia|luz$") == ["energia", "luz"]
     assert needed_text("estorno.*pix") == ["estorno"] and needed_text("taxas?") == ["taxa"]
