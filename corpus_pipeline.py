@@ -17,12 +17,14 @@ from sudsflow.session import new_work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text resembles a language of the corpus; all with letters if none is labelled."""
-    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    lettered = F.col("text").rlike(r"\p{L}")
     profiles = language_profiles(docs)
     if not profiles:
-        return lettered
-    least = F.array(*map(F.lit, least_scores(docs, profiles)))
-    return lettered.where(predicted_language(F.col("text"), profiles)["score"] >= F.get(least, length_digits(F.col("text"))))
+        return docs.where(lettered)
+    # the least scores need the scores of all texts first, so these are kept
+    scored = docs.withColumn("_found", predicted_language(F.col("text"), profiles)).checkpoint()
+    least = F.array(*map(F.lit, least_scores(scored, "_found")))
+    return scored.where(lettered & (F.col("_found")["score"] >= F.get(least, length_digits(F.col("text"))))).drop("_found")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ SYMBOLS = 64
 UNDETERMINED = "und"
 #: Trigram vectors that a task keeps, 4 KB each; others are made each time.
 KEPT_VECTORS = 8192
-#: Labelled texts from which the least scores are taken.
-CALIBRATION_TEXTS = 10_000
+#: Steps between 0 and 1 in which scores are counted for the least scores.
+SCORE_STEPS = 10_000
 
 _ASCII = np.zeros(128, np.int64)
 _ASCII[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -132,21 +132,20 @@ def predicted_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     return predict(text)
 
 
-def least_scores(documents: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", lang: str = "lang") -> list[float]:
+def least_scores(documents: DataFrame, found: str, text: str = "text", lang: str = "lang") -> list[float]:
     """Least score that a text in a known language reaches, by the number of binary digits of its length.
 
     It is a third of the score that 99 of 100 labelled texts of that length exceed, among those
     whose language is recognised, so that odd but readable texts stay. Most letters at random
     are below it, except at the shortest lengths, where scores say little. Lengths without labelled texts take the
-    value of the next shorter one. About ``CALIBRATION_TEXTS`` texts are scored.
+    value of the next shorter one. ``found`` is the column that holds the :func:`predicted_language` of each text.
+    All labelled texts count, by their scores in steps of 1 / ``SCORE_STEPS``, so no group grows with the corpus.
     """
-    labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    share = min(1.0, CALIBRATION_TEXTS / max(1, labelled.count()))
-    # by the hash of the text, so that the choice does not depend on how rows are partitioned
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    scored = chosen.select("lang", length_digits(F.col("text")).alias("digits"), predicted_language(F.col("text"), profiles).alias("found"))
-    rows = scored.where("found.lang = lang").groupBy("digits").agg(F.percentile_approx("found.score", 0.01, 10_000).alias("low")).collect()
-    thirds = {r["digits"]: r["low"] / 3 for r in rows}
+    recognised = documents.where(F.col(text).isNotNull() & (F.col(found)["lang"] == F.col(lang).cast("string")))
+    step = F.floor(F.col(found)["score"] * SCORE_STEPS).alias("step")
+    counted = recognised.groupBy(length_digits(F.col(text)).alias("digits"), step).agg(F.count("*").alias("n"))
+    rows = counted.groupBy("digits").agg(F.percentile("step", 0.01, F.col("n")).alias("low")).collect()
+    thirds = {r["digits"]: r["low"] / SCORE_STEPS / 3 for r in rows}
     least = [0.0]
     for digits in range(1, 33):
         least.append(thirds.get(digits, least[-1]))

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from sudsflow.llm.language_id import least_scores
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -30,3 +34,12 @@ def test_texts_without_a_language_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, _ in clean]
     unlabelled = corpus_pipeline.known_language(spark, frame.selectExpr("doc_id", "text", "cast(null as string) as lang"), "")
     assert unlabelled.where("doc_id < 1000").count() == len(clean) and unlabelled.where("doc_id >= 2000").count() == 0
+
+
+def test_least_scores_count_every_labelled_text(spark):
+    """One long text of each length among 40,000 short ones, of which 500 score low; unlabelled and unrecognised texts don't count."""
+    short = spark.range(40_000).selectExpr("'abc' as text", "'en' as lang", "if(id < 500, 0.3, 0.9) as score")
+    long = spark.range(3, 13).selectExpr("repeat('a', int(pow(2, id)) - 1) as text", "'en' as lang", "id * 0.06 as score")
+    others = long.selectExpr("text", "explode(array('it', null)) as lang", "0.01D as score")
+    scored = short.union(long).union(others).withColumn("found", F.struct(F.lit("en").alias("lang"), "score"))
+    assert least_scores(scored, "found")[:15] == pytest.approx([0, 0, 0.1, *(digits * 0.02 for digits in range(3, 13)), 0.24, 0.24], abs=1e-4)
